@@ -3,8 +3,10 @@
 Written tables live in a shared folder that every executor can reach.  The
 folder is taken from the session: ``spark.quarry.workspace`` when it is set,
 otherwise a ``quarry`` folder inside the session's checkpoint directory
-(``spark.checkpoint.dir``).  Jobs never fall back to a machine-local
-temporary folder: on a cluster that would lose data when an executor goes.
+(``spark.checkpoint.dir``), otherwise one inside the catalog warehouse
+(``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+Jobs never fall back to a machine-local temporary folder: on a cluster that
+would lose data when an executor goes.
 """
 
 from __future__ import annotations
@@ -28,12 +30,10 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """Path of ``parts`` inside the shared workspace folder of this session."""
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
-        checkpoint = _checkpoint_dir(spark)
-        if not checkpoint:
-            raise RuntimeError(
-                f"no shared folder: set {WORKSPACE_CONF} or spark.checkpoint.dir"
-            )
-        base = checkpoint.rstrip("/") + "/quarry"
+        shared = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+        if not shared:
+            raise RuntimeError(f"no shared folder: set {WORKSPACE_CONF} or spark.checkpoint.dir")
+        base = shared.rstrip("/") + "/quarry"
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
