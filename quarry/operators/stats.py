@@ -17,6 +17,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import ordered_positions
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`").cast("double")
@@ -95,13 +97,17 @@ def sorted_pairs(cols: list[str]) -> list[tuple[str, str]]:
 
 
 def linear_fit(df: DataFrame, x: str, y: str, group_cols: list[str] | None = None) -> DataFrame:
-    """Least-squares line ``y = intercept + slope * x`` with r², n, mean x and Sxx, SSE.
+    """Least-squares line ``y = intercept + slope * x`` with r², n, mean x, Sxx, SSE and x range.
 
-    Slope, intercept and r² are NULL when x is constant or n < 2 (r² also
-    when y is constant).
+    Only rows where both values are present count.  Slope, intercept and r²
+    are NULL when x is constant or n < 2 (r² also when y is constant).
     """
     group_cols = group_cols or []
-    aggs = _moments(x, y, "f")
+    both = F.col(f"`{x}`").isNotNull() & F.col(f"`{y}`").isNotNull()
+    aggs = _moments(x, y, "f") + [
+        F.min(F.when(both, _c(x))).alias("x_min"),
+        F.max(F.when(both, _c(x))).alias("x_max"),
+    ]
     g = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
     n, sxx, syy, sxy, mx, my = (F.col(f"f_{k}") for k in ("n", "sxx", "syy", "sxy", "mx", "my"))
     ok = (n >= 2) & (sxx > 0)
@@ -117,25 +123,22 @@ def linear_fit(df: DataFrame, x: str, y: str, group_cols: list[str] | None = Non
         sxx.alias("sxx"),
         # Residual sum of squares of the fitted line: Syy - Sxy² / Sxx.
         F.when(ok, syy - F.try_divide(sxy * sxy, sxx)).alias("sse"),
+        "x_min",
+        "x_max",
     )
 
 
 def fit_band(df: DataFrame, x: str, y: str, points: int = 100, z: float = 1.96) -> DataFrame:
     """A confidence band ``fit ∓ z·s·sqrt(1/n + (x−x̄)²/Sxx)`` on ``points`` evenly spaced x values.
 
-    Returns ``(point_index, x, fit, lower, upper)``; empty when n < 3 or the
-    slope is undefined.
+    ``s² = SSE/(n − 2)``; the x values span the fitted rows' range.  Returns
+    ``(point_index, x, fit, lower, upper)``; empty when n < 3 or the slope is
+    undefined.  Everything comes from one aggregate row expanded to the grid.
     """
-    fit = linear_fit(df, x, y)
-    bounds = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(
-        F.min(_c(x)).alias("lo"), F.max(_c(x)).alias("hi")
-    )
+    fit = linear_fit(df, x, y).filter((F.col("n") >= 3) & F.col("slope").isNotNull())
     steps = max(points - 1, 1)
-    grid = fit.join(bounds, how="inner").filter((F.col("n") >= 3) & F.col("slope").isNotNull())
-    grid = grid.select(
-        "*", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_k")
-    ).drop("_k")
-    xk = F.col("lo") + F.col("point_index") * (F.col("hi") - F.col("lo")) / F.lit(float(steps))
+    grid = fit.select("*", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_k")).drop("_k")
+    xk = F.col("x_min") + F.col("point_index") * (F.col("x_max") - F.col("x_min")) / F.lit(float(steps))
     s = F.sqrt(F.col("sse") / (F.col("n") - 2))
     half = F.lit(z) * s * F.sqrt(F.lit(1.0) / F.col("n") + F.pow(F.col("_x") - F.col("mean_x"), 2) / F.col("sxx"))
     return (
@@ -176,43 +179,57 @@ def shared_bins(df: DataFrame, value_col: str, width: float, group_col: str) ->
 def quartiles(df: DataFrame, value_col: str, group_col: str) -> DataFrame:
     """Exact quartiles (linear interpolation) and 1.5·IQR whiskers per group.
 
-    ``percentile`` sorts each group's values inside one task, so this exact
-    form suits groups that fit in executor memory; :func:`approx_quartiles`
-    is the bounded-memory form.
+    Quantile p of n sorted values sits at h = (n − 1)p from 0 and interpolates
+    between the values at floor(h) and ceil(h).  Values are ranked within
+    their group by a range-partitioned sort (never one task per group), and
+    only the few ranked rows each group needs are joined back, so a group
+    holding a third of all rows is spread over many tasks.
     """
     v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull())
-    q = kept.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("q1"),
-        F.percentile(v, F.lit(0.5)).alias("median"),
-        F.percentile(v, F.lit(0.75)).alias("q3"),
-        F.max(v).alias("max"),
+    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull()).select(
+        F.col(group_col).alias("_g"), v.alias("_v")
+    )
+    ranked = ordered_positions(kept, ["_g"], [F.col("_v").asc()]).select("_g", "_v", (F.col("_position") - 1).alias("_i"))
+    stats = kept.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+    probs = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])
+    wanted = stats.select("_g", "n", F.posexplode(probs).alias("_q", "_p")).select(
+        "_g", "_q", (F.col("_p") * (F.col("n") - 1)).alias("_h")
+    ).select("_g", "_q", "_h", F.floor("_h").alias("_lo_i"), F.ceil("_h").alias("_hi_i"))
+    idx = wanted.select("_g", F.explode(F.array_distinct(F.array("_lo_i", "_hi_i"))).alias("_i"))
+    picked = ranked.join(idx.distinct(), ["_g", "_i"], "left_semi")
+    lo = picked.select("_g", F.col("_i").alias("_lo_i"), F.col("_v").alias("_lo_v"))
+    hi = picked.select("_g", F.col("_i").alias("_hi_i"), F.col("_v").alias("_hi_v"))
+    value = (
+        wanted.join(lo, ["_g", "_lo_i"]).join(hi, ["_g", "_hi_i"])
+        .select("_g", "_q", (F.col("_lo_v") + (F.col("_h") - F.col("_lo_i")) * (F.col("_hi_v") - F.col("_lo_v"))).alias("_x"))
+    )
+    q = value.groupBy("_g").agg(
+        F.max(F.when(F.col("_q") == 0, F.col("_x"))).alias("q1"),
+        F.max(F.when(F.col("_q") == 1, F.col("_x"))).alias("median"),
+        F.max(F.when(F.col("_q") == 2, F.col("_x"))).alias("q3"),
     )
     fences = q.select(
-        F.col(group_col).alias("_g"),
+        "_g",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    whiskers = (
-        kept.join(fences, kept[group_col].eqNullSafe(fences["_g"]))
-        .groupBy("_g")
-        .agg(
-            F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
-            F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        )
+    whiskers = kept.join(fences, "_g").groupBy("_g").agg(
+        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
+    )
+    return stats.join(q, "_g").join(whiskers, "_g").select(
+        F.col("_g").alias(group_col), "n", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high"
     )
-    return q.join(whiskers, q[group_col].eqNullSafe(whiskers["_g"]), "left").drop("_g")
 
 
 def approx_quartiles(df: DataFrame, value_col: str, group_col: str, accuracy: int = 10000) -> DataFrame:
     """Quartiles from Spark's mergeable quantile sketch: rank error at most ``1/accuracy`` of n.
 
     Memory per group is bounded by the sketch size, not the group size.
+    Rows with a NULL group are left out, as in :func:`quartiles`.
     """
     v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull())
+    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
     qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
     return kept.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), qs.alias("_q"), F.max(v).alias("max")
@@ -232,27 +249,29 @@ def gaussian_density(df: DataFrame, value_col: str, group_col: str, points: int
     across tasks by value rather than gathered per group.
     """
     v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull()).select(F.col(group_col).alias("_g"), v.alias("_v"))
+    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull()).select(
+        F.col(group_col).alias("_g"), v.alias("_v")
+    )
     params = kept.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     ).filter((F.col("_n") >= 2) & (F.col("_s") > 0))
     params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     steps = float(max(points - 1, 1))
     grid = params.select(
-        "_g", "_n", "_h",
+        F.col("_g").alias("_gg"), "_n", "_h",
         F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_k"),
         "_lo", "_hi",
     ).withColumn(
         "view_value",
         (F.col("_lo") - 2 * F.col("_h")) + F.col("point_index") * ((F.col("_hi") + 2 * F.col("_h")) - (F.col("_lo") - 2 * F.col("_h"))) / F.lit(steps),
     )
-    terms = kept.join(grid, kept["_g"].eqNullSafe(grid["_g"])).select(
-        grid["_g"], "point_index", "view_value", "_n", "_h",
+    terms = kept.join(grid, kept["_g"] == grid["_gg"]).select(
+        "_gg", "point_index", "view_value", "_n", "_h",
         F.exp(-0.5 * F.pow((F.col("view_value") - F.col("_v")) / F.col("_h"), 2)).alias("_phi"),
     )
     norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    return terms.groupBy("_g", "point_index", "view_value", "_n", "_h").agg(F.sum("_phi").alias("_sum")).select(
-        F.col("_g").alias(group_col),
+    return terms.groupBy("_gg", "point_index", "view_value", "_n", "_h").agg(F.sum("_phi").alias("_sum")).select(
+        F.col("_gg").alias(group_col),
         F.col("point_index").cast("int").alias("point_index"),
         "view_value",
         (norm * F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"),

@@ -30,7 +30,7 @@ from quarry.functions import is_bad_whole_number, percent_of, whole_number
 from quarry.operators.ranking import competition_rank
 from quarry.operators.windows import latest_per_key, month_bucket, running_sum
 from quarry.sources import read_table
-from quarry.sources.files import read_csv, write_csv, write_table
+from quarry.sources.files import read_csv, read_or_empty, write_csv, write_table
 from quarry.sources.saved import refill_staging_table, save_query
 from quarry.workspace import cut_lineage, input_tag, workspace
 
@@ -388,22 +388,13 @@ def upsert_by_key(stored: DataFrame, snapshot: DataFrame, key_cols: list[str]) -
     return kept.unionByName(fresh.select(*stored.columns))
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception as err:  # first load: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], like.schema)
-
-
 def run_panel_refresh_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the panel snapshot in ``data_dir`` into the stored typed tables by (iso_code, date)."""
     out = out_dir or workspace(spark, "panel", input_tag(data_dir))
     result = None
     for name, counts in (("vaccinations", VACCINATION_COUNTS), ("deaths", DEATH_COUNTS)):
         snapshot = typed_counts(read_table(spark, data_dir, name).distinct(), counts)
-        stored = _read_or_empty(spark, f"{out}/{name}", snapshot)
+        stored = read_or_empty(spark, f"{out}/{name}", snapshot.schema)
         merged = cut_lineage(upsert_by_key(stored, snapshot, ["iso_code", "date"]))
         result = write_table(merged, f"{out}/{name}")
     return result

@@ -45,6 +45,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when none was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # first load: the table does not exist yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _nested(dtype) -> bool:
     return isinstance(dtype, (ArrayType, MapType, StructType))
 
