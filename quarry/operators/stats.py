@@ -47,24 +47,31 @@ def pearson_pairs(
     pairs: list[tuple[str, str]],
     group_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Pearson r and pair count for each ``(x, y)`` pair, per group, from one aggregate.
-
-    Returns ``(*group_cols, col_a, col_b, r, n)``; r is NULL when fewer than
-    two rows have both values or either value is constant over them.
+    """Pearson r and pair count for each ``(x, y)`` pair, per group, in one pass.
+
+    Each row is unpivoted into one ``(col_a, col_b, x, y)`` row per pair and
+    the moments are aggregated per (group, pair).  The aggregate is partial,
+    so every task sends at most one row per (group, pair) to the shuffle;
+    compared with one wide aggregate of 6 × pairs expressions, the
+    generated code stays small and fast.  Returns
+    ``(*group_cols, col_a, col_b, r, n)``; r is NULL when fewer than two rows
+    have both values or either value is constant over them.
     """
     group_cols = group_cols or []
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs.extend(_moments(x, y, f"p{i}"))
-    grouped = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(
-            F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-            _pearson(f"p{i}").alias("r"), F.col(f"p{i}_n").cast("long").alias("n"),
-        )
-        for i, (x, y) in enumerate(pairs)
-    ]))
-    return grouped.select(*group_cols, rows)
+    long = df.select(
+        *group_cols,
+        F.inline(F.array(*[
+            F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), _c(x).alias("_x"), _c(y).alias("_y"))
+            for x, y in pairs
+        ])),
+    )
+    moments = long.groupBy(*group_cols, "col_a", "col_b").agg(
+        F.regr_count("_y", "_x").alias("m_n"),
+        F.regr_sxx("_y", "_x").alias("m_sxx"),
+        F.regr_syy("_y", "_x").alias("m_syy"),
+        F.regr_sxy("_y", "_x").alias("m_sxy"),
+    )
+    return moments.select(*group_cols, "col_a", "col_b", _pearson("m").alias("r"), F.col("m_n").cast("long").alias("n"))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
