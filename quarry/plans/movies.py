@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from quarry.functions import truncate_to_long
 from quarry.operators.cleaning import drop_incomplete, null_profile, table_shape
-from quarry.operators.ranking import dense_codes
+from quarry.operators.ranking import ordered_positions
 from quarry.operators.stats import correlation_matrix, linear_fit, pearson_pairs, ranked_pairs, sorted_pairs
 from quarry.sources import read_table
 from quarry.sources.files import write_table
@@ -76,19 +76,26 @@ def text_columns(df: DataFrame) -> list[str]:
 def category_codes(clean: DataFrame) -> DataFrame:
     """Each text column replaced by the 0-based sorted position of its value; NULL gives -1.
 
-    Codes of one column are its distinct values ranked by a range-partitioned
-    scan (never one task), then joined back on the value.  Adaptive execution
-    broadcasts the short code lists (rating, genre, country) by their
-    measured size and shuffles the long ones (name, released).
+    All text columns are coded in one pass: their values are unpivoted to
+    ``(column, value)``, made distinct, and ranked per column by one
+    range-partitioned scan (never one task per column).  The codes are then
+    joined back column by column; adaptive execution broadcasts the short
+    code lists (rating, genre, country) by their measured size and shuffles
+    the long ones (name, released).
     """
+    text = text_columns(clean)
+    values = clean.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in text]))
+    ).filter(F.col("_value").isNotNull()).distinct()
+    codes = ordered_positions(values, ["_column"], [F.col("_value").asc()]).select(
+        "_column", "_value", (F.col("_position") - 1).cast("int").alias("_code")
+    )
     coded = clean
-    for c in text_columns(clean):
-        codes = dense_codes(clean, c, "_code").withColumnRenamed(c, "_value")
-        coded = (
-            coded.join(codes, coded[c] == codes["_value"], "left")
-            .withColumn(c, F.coalesce(F.col("_code"), F.lit(-1)))
-            .drop("_value", "_code")
-        )
+    for c in text:
+        one = codes.filter(F.col("_column") == c).select(F.col("_value").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))
+        coded = coded.join(one, coded[c] == one[f"_v_{c}"], "left").withColumn(
+            c, F.coalesce(F.col(f"_c_{c}"), F.lit(-1))
+        ).drop(f"_v_{c}", f"_c_{c}")
     return coded.select(*clean.columns)
 
 
