@@ -90,8 +90,11 @@ def cleaning_steps(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     return [("raw", rows), ("blank_dropped", blank_dropped), ("deduplicated", deduplicated), ("headers_dropped", headers_dropped)]
 
 
-def typed_sales(lines: DataFrame) -> DataFrame:
-    """Cast the text values and add month, sales, city label, hour and minute."""
+def typed_sales(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cast the text values and add month, sales, city label, hour and minute.
+
+    Columns named in ``keep`` are carried along unchanged after the others.
+    """
     order_date = parse_order_date("order_date")
     quantity = F.col("quantity_ordered").try_cast("int")
     price = F.col("price_each").try_cast("double")
@@ -109,6 +112,7 @@ def typed_sales(lines: DataFrame) -> DataFrame:
         city_label("purchase_address").alias("city"),
         F.hour(order_date).alias("hour"),
         F.minute(order_date).alias("minute"),
+        *(keep or []),
     )
 
 
