@@ -30,7 +30,7 @@ from quarry.operators.stats import (
     quartiles,
     shared_bins,
 )
-from quarry.operators.terms import term_counts, term_occurrences, top_terms, words
+from quarry.operators.terms import approx_term_counts, term_counts, term_occurrences, top_terms, words
 from quarry.sources import read_table
 from quarry.sources import responses as R
 from quarry.sources.files import read_csv, read_or_empty, write_csv, write_table
@@ -266,6 +266,19 @@ def comment_terms(comments: DataFrame, stop_words: list[str] | None = None, top:
     return top_terms(term_counts(occurrences), top)
 
 
+def comment_terms_approx(
+    comments: DataFrame, stop_words: list[str] | None = None, top: int = 200, capacity: int = 4000
+) -> DataFrame:
+    """Approximate top terms of all comments; each count at most ``0.001·T`` above the true one.
+
+    With ``capacity`` 4000 the bound ``2·ceil(T/4001)`` stays within 0.001·T
+    whenever a partition overflows its summary (more than 4000 distinct terms
+    in it, so T > 4000); otherwise the counts are exact.
+    """
+    occurrences = term_occurrences(comment_words(comments, stop_words), "comment_words", stop_words)
+    return top_terms(approx_term_counts(occurrences, capacity), top)
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -445,3 +458,7 @@ def run_title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return comment_terms(_comments(spark, data_dir))
 
+
+def run_comment_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comment_terms_approx(_comments(spark, data_dir))
+

@@ -122,3 +122,25 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     split = videos.upsert_videos(videos.upsert_videos(empty, halves[1]), halves[0])
     rows = sorted(rows_of_spark(once))
     assert rows == sorted(rows_of_spark(twice)) == sorted(rows_of_spark(split))
+
+
+@pytest.mark.parametrize("capacity", [4000, 50])
+def test_approx_comment_terms_bounds(spark, sf001, capacity):
+    from quarry.operators.terms import approx_term_counts
+
+    comments = videos.run_flatten_comments(spark, sf001)
+    occurrences = videos.term_occurrences(videos.comment_words(comments), "comment_words")
+    exact = dict(videos.term_counts(occurrences).collect())
+    total = sum(exact.values())
+    # A small summary forces the approximate path; its bound is 2·ceil(T/(capacity+1)).
+    bound = 2 * -(-total // (capacity + 1)) if capacity < 4000 else 0.001 * total
+    approx = videos.top_terms(approx_term_counts(occurrences, capacity)).collect()
+    assert len(approx) <= 200
+    for row in approx:
+        assert exact.get(row.term, 0) <= row.term_count <= exact.get(row.term, 0) + bound
+    ranked = sorted(exact.values(), reverse=True)
+    t200 = ranked[199] if len(ranked) >= 200 else 0
+    returned = {r.term for r in approx}
+    for term, n in exact.items():
+        if n > t200 + bound:
+            assert term in returned, term
