@@ -1,6 +1,7 @@
 """Column -> Column helpers built only from Spark's native expressions."""
 
 from quarry.functions.numbers import (
+    exact_sum,
     is_bad_whole_number,
     null_if_nan,
     per_thousand,
@@ -29,7 +30,7 @@ from quarry.functions.time import (
 )
 
 __all__ = [
-    "WEEKDAYS", "after_first", "before_first", "city_label", "duration_seconds",
+    "WEEKDAYS", "after_first", "exact_sum", "before_first", "city_label", "duration_seconds",
     "is_bad_whole_number", "null_if_nan", "parse_order_date", "part_from_left",
     "part_from_right", "per_thousand", "percent_of", "ratio", "truncate_to_long",
     "utc_wall_clock", "weekday_name", "weekday_position", "whitespace_tokens",

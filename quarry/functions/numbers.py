@@ -55,3 +55,13 @@ def truncate_to_long(c: ColumnOrName) -> Column:
 def null_if_nan(c: ColumnOrName) -> Column:
     c = col(c)
     return F.when(~F.isnan(c), c)
+
+
+def exact_sum(c: ColumnOrName, scale: int = 10) -> Column:
+    """Sum of a double column accumulated as a decimal, returned as double.
+
+    Floating-point addition depends on the order rows arrive in, which
+    differs from run to run on a cluster; a decimal accumulator makes money
+    totals exact to ``scale`` places and identical on every run.
+    """
+    return F.sum(col(c).cast(f"decimal(38,{scale})")).cast("double")

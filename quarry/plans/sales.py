@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import city_label, parse_order_date
+from quarry.functions import city_label, exact_sum, parse_order_date
 from quarry.operators.baskets import (
     basket_lines,
     baskets,
@@ -151,7 +151,7 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.sum("quantity_ordered").cast("long").alias("quantity_ordered"), F.sum("sales").alias("sales"))
+        .agg(F.sum("quantity_ordered").cast("long").alias("quantity_ordered"), exact_sum("sales").alias("sales"))
         .orderBy("month")
     )
 
@@ -159,7 +159,7 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
 def city_sales(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("city")
-        .agg(F.sum("sales").alias("sales"), F.sum("quantity_ordered").cast("long").alias("quantity_ordered"))
+        .agg(exact_sum("sales").alias("sales"), F.sum("quantity_ordered").cast("long").alias("quantity_ordered"))
         .orderBy(F.col("sales").desc_nulls_last(), F.col("city").asc_nulls_last())
     )
 

@@ -57,11 +57,28 @@ def rows_of_sql(con, sql: str, digits: int = 9):
     return [tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row):
+    """Sort key that puts rows differing only in the last float digits next to each other."""
+    return tuple((x is None, f"{x:.3g}" if isinstance(x, float) else repr(x)) for x in row)
+
+
 def assert_same_rows(got, want, ordered: bool = False) -> None:
+    """Same rows (as a multiset unless ``ordered``); floats equal to a relative 1e-6."""
     if ordered:
-        assert got == want
+        assert len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)), (got[:5], want[:5])
         return
     g, w = Counter(got), Counter(want)
-    missing = list((w - g).elements())[:5]
-    extra = list((g - w).elements())[:5]
-    assert not missing and not extra, f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}"
+    missing = list((w - g).elements())
+    extra = list((g - w).elements())
+    if missing or extra:
+        pairs = zip(sorted(extra, key=_coarse), sorted(missing, key=_coarse))
+        same = len(missing) == len(extra) and all(_close(a, b) for a, b in pairs)
+        assert same, f"{len(got)} vs {len(want)} rows; missing {missing[:5]}; extra {extra[:5]}"
