@@ -52,13 +52,28 @@ def typed_counts(df: DataFrame, count_cols: list[str]) -> DataFrame:
     return df.select(*[whole_number(c).alias(c) if c in count_cols else F.col(c) for c in df.columns])
 
 
+PANEL_KEY = ["iso_code", "date"]
+
+
+def one_row_per_day(panel: DataFrame) -> DataFrame:
+    """Each sent location-day once.
+
+    The panels send some rows twice, and two rows of the same (iso_code,
+    date) are always exact copies, so keeping one row per key equals
+    dropping exact repeats.  Deduplicating on the key rather than on every
+    column lets Spark prune the columns a query does not use before the
+    shuffle, instead of reading and shuffling the whole row.
+    """
+    return panel.dropDuplicates(PANEL_KEY)
+
+
 def typed_deaths(deaths: DataFrame) -> DataFrame:
-    """Distinct deaths rows with their text counts typed."""
-    return typed_counts(deaths.distinct(), DEATH_COUNTS)
+    """Deaths rows, repeats removed, with their text counts typed."""
+    return typed_counts(one_row_per_day(deaths), DEATH_COUNTS)
 
 
 def typed_vaccinations(vaccinations: DataFrame) -> DataFrame:
-    return typed_counts(vaccinations.distinct(), VACCINATION_COUNTS)
+    return typed_counts(one_row_per_day(vaccinations), VACCINATION_COUNTS)
 
 
 def countries(df: DataFrame) -> DataFrame:
@@ -369,8 +384,8 @@ def run_panel_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or workspace(spark, "panel", input_tag(data_dir))
     deaths, vacc = _deaths(spark, data_dir), _vaccinations(spark, data_dir)
-    quarantine = count_quarantine(deaths.distinct(), "deaths", DEATH_COUNTS).unionByName(
-        count_quarantine(vacc.distinct(), "vaccinations", VACCINATION_COUNTS)
+    quarantine = count_quarantine(one_row_per_day(deaths), "deaths", DEATH_COUNTS).unionByName(
+        count_quarantine(one_row_per_day(vacc), "vaccinations", VACCINATION_COUNTS)
     )
     write_table(quarantine, f"{out}/quarantine")
     write_table(typed_vaccinations(vacc), f"{out}/vaccinations")
