@@ -21,7 +21,7 @@ from quarry.operators.ranking import ordered_positions
 from quarry.operators.stats import correlation_matrix, linear_fit, pearson_pairs, ranked_pairs, sorted_pairs
 from quarry.sources import read_table
 from quarry.sources.files import write_table
-from quarry.workspace import input_tag, workspace
+from quarry.workspace import cut_lineage, input_tag, workspace
 
 NUMERIC = ["score", "votes", "budget", "gross", "runtime", "correct_year"]
 MONEY = ["budget", "gross"]
@@ -90,6 +90,8 @@ def category_codes(clean: DataFrame) -> DataFrame:
     codes = ordered_positions(values, ["_column"], [F.col("_value").asc()]).select(
         "_column", "_value", (F.col("_position") - 1).cast("int").alias("_code")
     )
+    # Every column's join reads the codes: compute them once, in the checkpoint folder.
+    codes = cut_lineage(codes)
     coded = clean
     for c in text:
         one = codes.filter(F.col("_column") == c).select(F.col("_value").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))

@@ -294,6 +294,16 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_features(_videos(spark, data_dir))
 
 
+def _features_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video features parsed once and checkpointed, for analyses that read them several times.
+
+    Parsing the JSON bodies is the costly step; the features are a small,
+    description-free row per video, so storing them in the reliable
+    checkpoint folder is cheaper than parsing again for every use.
+    """
+    return cut_lineage(_features(spark, data_dir))
+
+
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.flatten_comments(_pages(spark, data_dir, "comment_pages"))
 
@@ -400,11 +410,12 @@ def run_video_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_reach(_channels(spark, data_dir))
+    # Three rankings read the channels; parse their responses once.
+    return channel_reach(cut_lineage(_channels(spark, data_dir)))
 
 
 def run_view_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return view_distribution(_features(spark, data_dir))
+    return view_distribution(_features_once(spark, data_dir))
 
 
 def run_view_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,31 +423,31 @@ def run_view_distribution_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_view_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return view_density(_features(spark, data_dir))
+    return view_density(_features_once(spark, data_dir))
 
 
 def run_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_histogram(_features(spark, data_dir))
+    return duration_histogram(_features_once(spark, data_dir))
 
 
 def run_duration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_effect(_features(spark, data_dir))
+    return duration_effect(_features_once(spark, data_dir))
 
 
 def run_engagement_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_fit(_features(spark, data_dir))
+    return engagement_fit(_features_once(spark, data_dir))
 
 
 def run_engagement_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_fit_band(_features(spark, data_dir))
+    return engagement_fit_band(_features_once(spark, data_dir))
 
 
 def run_engagement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_ratios(_features(spark, data_dir))
+    return engagement_ratios(_features_once(spark, data_dir))
 
 
 def run_metadata_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metadata_effect(_features(spark, data_dir))
+    return metadata_effect(_features_once(spark, data_dir))
 
 
 def run_upload_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
