@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import whitespace_tokens, without_words, word_terms
+from quarry.workspace import cut_lineage
 
 # Default stop words of the first pass, as listed for the topic summaries.
 STOP_WORDS = [
@@ -89,10 +90,13 @@ def _frequent_in_partition(capacity: int):
             counts = part if counts is None else counts.add(part, fill_value=0)
         if counts is None or counts.empty:
             return
+        total = int(counts.sum())
         if len(counts) > capacity:
             cut = counts.nlargest(capacity + 1).iloc[-1]
             counts = counts[counts > cut] - cut
         yield pd.DataFrame({"term": counts.index.astype(str), "n": counts.values.astype("int64")})
+        # The partition's number of occurrences travels as a row without a term.
+        yield pd.DataFrame({"term": pd.Series([None], dtype=object), "n": [total]})
 
     return summarise
 
@@ -114,11 +118,13 @@ def approx_term_counts(occurrences: DataFrame, capacity: int = 4000) -> DataFram
     """
     occ = occurrences.select("term")
     summaries = occ.mapInPandas(_frequent_in_partition(capacity), "term string, n long")
-    summed = summaries.groupBy("term").agg(F.sum("n").alias("n"))
-    top = summed.orderBy(F.col("n").desc(), F.col("term")).limit(capacity + 1)
+    # At most ``capacity`` rows per partition; stored once so the steps below never re-read the text.
+    summed = cut_lineage(summaries.groupBy("term").agg(F.sum("n").alias("n")))
+    total = summed.filter(F.col("term").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    counters = summed.filter(F.col("term").isNotNull())
+    top = counters.orderBy(F.col("n").desc(), F.col("term")).limit(capacity + 1)
     cut = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0))).scalar()
-    merged = summed.select("term", (F.col("n") - cut).alias("n")).filter(F.col("n") > 0)
-    total = occ.agg(F.count(F.lit(1))).scalar()
+    merged = counters.select("term", (F.col("n") - cut).alias("n")).filter(F.col("n") > 0)
     kept = merged.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     delta = F.ceil((total - kept) / F.lit(float(capacity + 1))).cast("long")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.quarry.workspace"
@@ -52,8 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the copy.
 
-    Used before a job overwrites a table it has just read, and to keep long
-    lineages from being recomputed when an executor is lost.
+    Used before a job overwrites a table it has just read, to keep long
+    lineages from being recomputed when an executor is lost, and to compute
+    once an intermediate that a plan reads several times.  The rows are
+    persisted while the checkpoint is written, so they are computed once
+    (a reliable checkpoint otherwise recomputes its input to save it).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
