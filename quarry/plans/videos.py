@@ -36,13 +36,6 @@ from quarry.sources import responses as R
 from quarry.sources.files import read_csv, read_or_empty, write_csv, write_table
 from quarry.workspace import cut_lineage, input_tag, workspace
 
-FEATURE_COLUMNS = [
-    "video_id", "channel_id", "channel_title", "title", "published_at", "published_day", "tags_sum",
-    "duration_seconds", "view_count", "like_count", "comment_count", "like_ratio_1k_views",
-    "comment_ratio_1k_views", "title_length", "definition", "caption",
-]
-
-
 def _tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
 

@@ -36,7 +36,6 @@ VIDEO_ITEMS = (
     "contentDetails:struct<duration:string,definition:string,caption:string>>>"
 )
 COMMENT_ITEMS = "array<struct<snippet:struct<topLevelComment:struct<snippet:struct<textOriginal:string>>>>>"
-ERROR_REASONS = "array<struct<reason:string>>"
 
 VIDEO_COLUMNS = [
     "video_id", "fetched_at", "channel_id", "channel_title", "title", "description", "tags",

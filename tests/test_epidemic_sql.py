@@ -1,4 +1,4 @@
-"""Epidemic analyses agree with their reference SQL on whole test tables."""
+"""Epidemic analyses agree with their SQL on whole test tables."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, folder):
+def test_matches_sql(spark, name, job, sql, folder):
     from conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"

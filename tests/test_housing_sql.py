@@ -1,4 +1,4 @@
-"""Property sales cleaning agrees with its reference SQL, and its laws hold."""
+"""Property sales cleaning agrees with its SQL, and its laws hold."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, folder):
+def test_matches_sql(spark, name, job, sql, folder):
     from conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"

@@ -1,4 +1,4 @@
-"""Film analyses agree with their reference SQL, and constant columns give NULL correlations."""
+"""Film analyses agree with their SQL, and constant columns give NULL correlations."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, ordered, folder):
+def test_matches_sql(spark, name, job, sql, ordered, folder):
     from conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"

@@ -1,4 +1,4 @@
-"""Store sales analyses agree with their reference SQL; baskets keep line order."""
+"""Store sales analyses agree with their SQL; baskets keep line order."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, ordered, folder):
+def test_matches_sql(spark, name, job, sql, ordered, folder):
     from conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"

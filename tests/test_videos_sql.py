@@ -1,4 +1,4 @@
-"""Video catalog analyses agree with their reference SQL; terms agree with a plain Python count."""
+"""Video catalog analyses agree with their SQL; terms agree with a plain Python count."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql, ordered, folder):
+def test_matches_sql(spark, name, job, sql, ordered, folder):
     from conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"
