@@ -3,7 +3,7 @@
 CSV options are chosen so that a round trip is exact: quotes are escaped by
 doubling, leading and trailing spaces are kept, embedded newlines are read
 back with ``multiLine``, and NULL is written as an empty unquoted field
-while an empty string is written as ``""``.  Arrays do not fit a CSV cell and
+while an empty string is written as ``""`` (and each reads back as itself).  Arrays do not fit a CSV cell and
 are written as JSON text, then parsed back with their declared type.
 """
 
@@ -25,13 +25,17 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# On read, an unquoted empty field (how NULL is written) is handed to Spark as
+# the NUL character, which Spark then turns into NULL, while a quoted empty
+# field stays an empty string.  Text consisting of a single NUL character is
+# the one value that does not survive a round trip.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
