@@ -343,26 +343,37 @@ def vaccination_coverage_staged(
 
 
 def location_scorecard(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """One row per country: peak mortality, infection and death shares, first dose, latest coverage."""
-    base = country_list(deaths)
-    mort = peak_mortality(deaths)
-    infected = infection_rate(deaths).groupBy("location").agg(
-        F.max("infected_rate_population").alias("infected_rate_population")
-    )
-    dead = deaths_per_population(deaths).groupBy("location").agg(
-        F.max("death_rate_to_population").alias("death_rate_to_population")
+    """One row per country: peak mortality, infection and death shares, first dose, latest coverage.
+
+    The three deaths measures come from one scan: a partial aggregate per
+    (location, population), as the separate analyses define them, then a
+    small aggregate per location.
+    """
+    is_country = F.col("continent").isNotNull()
+    per_population = deaths.groupBy("location", "population").agg(
+        F.max(percent_of(whole_number("total_deaths"), "total_cases")).alias("_mortality"),
+        F.max(percent_of("total_cases", "population")).alias("_infected"),
+        F.max(F.when(is_country, whole_number("total_deaths"))).alias("_death_count"),
+        F.max(is_country).alias("_country"),
     )
+    per_location = per_population.groupBy("location").agg(
+        F.max("_mortality").alias("mortality_percentage"),
+        F.max("_infected").alias("infected_rate_population"),
+        F.max(percent_of("_death_count", "population")).alias("death_rate_to_population"),
+        F.max("_country").alias("_country"),
+    ).filter(F.col("_country"))
     first = first_vaccination(vaccinations, cutoff=None)
     coverage = latest_per_key(
         vaccination_coverage(deaths, vaccinations).select("location", "date", "vaccinations_percentage"),
         ["location"], ["date"],
     ).select("location", "vaccinations_percentage")
-    out = base
-    for part in (mort, infected, dead, first, coverage):
-        out = out.join(part, "location", "left")
-    return out.select(
-        "location", "mortality_percentage", "infected_rate_population",
-        "death_rate_to_population", "first_date", "vaccinations_percentage",
+    return (
+        per_location.join(first, "location", "left")
+        .join(coverage, "location", "left")
+        .select(
+            "location", "mortality_percentage", "infected_rate_population",
+            "death_rate_to_population", "first_date", "vaccinations_percentage",
+        )
     )
 
 
