@@ -181,6 +181,15 @@ def product_demand(clean: DataFrame) -> DataFrame:
     )
 
 
+def city_hour_sales(clean: DataFrame) -> DataFrame:
+    """Order lines and revenue per city label and hour of day, to time advertising per market."""
+    return (
+        clean.filter(F.col("hour").isNotNull())
+        .groupBy("city", "hour")
+        .agg(F.count(F.lit(1)).alias("line_count"), exact_sum("sales").alias("sales"))
+    )
+
+
 # --------------------------------------------------------------------------- baskets
 
 
@@ -200,6 +209,28 @@ def order_baskets(clean: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_profile(clean: DataFrame) -> DataFrame:
+    """Orders per number of lines, with their revenue and its share of all revenue.
+
+    Single-line orders are included (size 1), so the shares add up to 1.
+    Order sizes come from one partial aggregate per order id; lines without
+    an order id are left out.
+    """
+    orders = clean.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("sales").cast("decimal(38,10)")).alias("_sales")
+    )
+    sizes = orders.groupBy("n_lines").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("_sales").alias("_sales")
+    )
+    total = orders.agg(F.sum("_sales")).scalar()
+    return sizes.select(
+        F.col("n_lines").cast("int").alias("n_lines"),
+        "order_count",
+        F.col("_sales").cast("double").alias("sales"),
+        F.try_divide(F.col("_sales").cast("double"), total.cast("double")).alias("sales_share"),
+    ).orderBy("n_lines")
+
+
 def line_basket_labels(clean: DataFrame) -> DataFrame:
     lines = multi_line_orders(clean)
     labels = order_baskets(clean).select("order_id", "basket")
@@ -289,6 +320,14 @@ def run_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_demand(_clean(spark, data_dir))
 
 
+def run_city_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_hour_sales(_clean(spark, data_dir))
+
+
+def run_basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_size_profile(_clean(spark, data_dir))
+
+
 def run_multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_line_orders(_clean(spark, data_dir))
 

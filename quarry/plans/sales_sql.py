@@ -132,3 +132,15 @@ SELECT a.product AS product_a, b.product AS product_b, count(*) AS basket_count
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.product < b.product
 GROUP BY a.product, b.product
 """
+
+CITY_HOUR_SALES = f"""{_CLEAN}
+SELECT city, hour, count(*) AS line_count, sum(sales) AS sales
+FROM clean WHERE hour IS NOT NULL GROUP BY city, hour
+"""
+
+BASKET_SIZE_PROFILE = f"""{_CLEAN},
+orders AS (SELECT order_id, count(*) AS n_lines, sum(sales) AS sales FROM clean WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT CAST(n_lines AS INTEGER) AS n_lines, count(*) AS order_count, sum(sales) AS sales,
+       sum(sales) / (SELECT sum(sales) FROM orders) AS sales_share
+FROM orders GROUP BY n_lines ORDER BY n_lines
+"""

@@ -162,6 +162,27 @@ def view_distribution(features: DataFrame) -> DataFrame:
     return quartiles(features, "view_count", "channel_title")
 
 
+def view_outliers(features: DataFrame) -> DataFrame:
+    """Videos whose view count lies outside its channel's 1.5·IQR fences: the points a box plot draws.
+
+    ``side`` is ``'low'`` or ``'high'``.  The fences come from the exact
+    per-channel quartiles (one small row per channel), joined to the videos.
+    """
+    fences = quartiles(features, "view_count", "channel_title").select(
+        F.col("channel_title").alias("_title"),
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high"),
+    )
+    v = F.col("view_count").cast("double")
+    side = F.when(v < F.col("_low"), F.lit("low")).when(v > F.col("_high"), F.lit("high"))
+    return (
+        features.filter(F.col("view_count").isNotNull())
+        .join(fences, F.col("channel_title") == F.col("_title"))
+        .select("channel_title", "video_id", "title", "view_count", side.alias("side"))
+        .filter(F.col("side").isNotNull())
+    )
+
+
 def view_distribution_approx(features: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Quartiles from a mergeable sketch; rank error at most n/``accuracy`` (0.1 % by default)."""
     return approx_quartiles(features, "view_count", "channel_title", accuracy)
@@ -411,6 +432,10 @@ def run_view_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_distribution(_features_once(spark, data_dir))
 
 
+def run_view_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return view_outliers(_features_once(spark, data_dir))
+
+
 def run_view_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_distribution_approx(_features(spark, data_dir))
 

@@ -268,3 +268,14 @@ UPLOAD_SCHEDULE_BY_CHANNEL = f"""{_ITEMS}
 SELECT channel_title, published_day, CAST(isodow(published_at) AS INTEGER) AS day_position, count(*) AS video_count
 FROM features WHERE published_at IS NOT NULL GROUP BY channel_title, published_day, isodow(published_at)
 """
+
+VIEW_OUTLIERS = f"""{_ITEMS},
+q AS (
+  SELECT channel_title, quantile_cont(view_count, 0.25) AS q1, quantile_cont(view_count, 0.75) AS q3
+  FROM features WHERE view_count IS NOT NULL AND channel_title IS NOT NULL GROUP BY channel_title
+)
+SELECT f.channel_title, f.video_id, f.title, f.view_count,
+       CASE WHEN f.view_count < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side
+FROM features f JOIN q ON f.channel_title = q.channel_title
+WHERE f.view_count < q.q1 - 1.5 * (q.q3 - q.q1) OR f.view_count > q.q3 + 1.5 * (q.q3 - q.q1)
+"""

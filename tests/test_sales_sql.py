@@ -23,6 +23,8 @@ CASES = [
     ("product_pairs", sales.run_product_pairs, sales_sql.PRODUCT_PAIRS, True),
     ("product_triples", sales.run_product_triples, sales_sql.PRODUCT_TRIPLES, True),
     ("product_pairs_canonical", sales.run_product_pairs_canonical, sales_sql.PRODUCT_PAIRS_CANONICAL, False),
+    ("basket_size_profile", sales.run_basket_size_profile, sales_sql.BASKET_SIZE_PROFILE, True),
+    ("city_hour_sales", sales.run_city_hour_sales, sales_sql.CITY_HOUR_SALES, False),
 ]
 
 

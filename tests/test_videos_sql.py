@@ -35,6 +35,7 @@ CASES = [
     ("metadata_effect", videos.run_metadata_effect, videos_sql.METADATA_EFFECT, False),
     ("upload_schedule", videos.run_upload_schedule, videos_sql.UPLOAD_SCHEDULE, True),
     ("upload_schedule_by_channel", videos.run_upload_schedule_by_channel, videos_sql.UPLOAD_SCHEDULE_BY_CHANNEL, False),
+    ("view_outliers", videos.run_view_outliers, videos_sql.VIEW_OUTLIERS, False),
 ]
 
 
