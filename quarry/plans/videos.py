@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -335,12 +336,23 @@ def _all_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def run_video_catalog_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five catalog tables (replacing earlier output) and report their row counts."""
+    """Write the five catalog tables (replacing earlier output) and report their row counts.
+
+    Each response table is parsed once and kept while its rows and its
+    rejects are written, instead of parsing every body twice.
+    """
     out = out_dir or workspace(spark, "catalog", input_tag(data_dir))
+    pages = [R.parsed(p).persist(StorageLevel.MEMORY_AND_DISK) for p in _all_pages(spark, data_dir)]
     counts = []
-    for name, df in catalog_tables(*_all_pages(spark, data_dir)).items():
-        written = write_table(df, f"{out}/{name}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    try:
+        for name, df in catalog_tables(*pages).items():
+            written = write_table(df, f"{out}/{name}")
+            counts.append(
+                written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+            )
+    finally:
+        for p in pages:
+            p.unpersist()
     return reduce(DataFrame.unionByName, counts)
 
 

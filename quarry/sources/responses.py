@@ -45,7 +45,13 @@ VIDEO_COLUMNS = [
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Pages with their body parsed into ``_v`` (NULL when the body is not valid JSON)."""
+    """Pages with their body parsed into ``_v`` (NULL when the body is not valid JSON).
+
+    Pages that are already parsed pass through unchanged, so a job can parse
+    a table once and derive both its rows and its rejects from the result.
+    """
+    if "_v" in pages.columns:
+        return pages
     return pages.select(*PAGE_KEY, F.try_parse_json("body").alias("_v"))
 
 
