@@ -31,6 +31,7 @@ from quarry.operators.baskets import (
 )
 from quarry.operators.cleaning import drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
 from quarry.sources import read_table
+from quarry.sources.exports import read_export_files
 from quarry.sources.files import write_table
 from quarry.sources.tables import PURCHASE_ROWS
 from quarry.workspace import input_tag, workspace
@@ -54,19 +55,12 @@ HEADER = {
 def read_store_files(spark: SparkSession, folder: str) -> DataFrame:
     """All monthly export files under ``folder`` as one all-text table.
 
-    Files are Parquet exports laid out as ``source_file=<name>/``; columns are
-    matched by name, so a column missing from one file reads as NULL there,
-    and the file name comes back from the folder name.
+    Files are headed CSV exports laid out as ``source_file=<name>/``; columns
+    are matched by their header text, so a column missing from one file reads
+    as NULL there.  Each line keeps its file name and its number after the
+    header; nothing is trimmed or cast.
     """
-    values = PURCHASE_ROWS[1:]
-    return (
-        spark.read.schema(values)
-        .option("basePath", folder)
-        .option("recursiveFileLookup", "false")
-        .parquet(f"{folder.rstrip('/')}/source_file=*")
-        .withColumn("source_file", F.col("source_file").cast("string"))
-        .select(*PURCHASE_ROWS.fieldNames())
-    )
+    return read_export_files(spark, folder, HEADER).select(*PURCHASE_ROWS.fieldNames())
 
 
 def merge_store_files(spark: SparkSession, folder: str, out_path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Incremental cleaning of monthly store export files as they arrive.
 
-The incoming folder holds one Parquet export per store and month
+The incoming folder holds one headed CSV export per store and month
 (``source_file=<name>/``).  A file stream picks up new files, a few per
 micro-batch; each batch is cleaned exactly as the batch job cleans the whole
 table (blank lines, repeats, header lines, casts) and appended to the
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import drop_blank_rows, keep_first_copy
 from quarry.plans.sales import HEADER, LINE_ORDER, VALUE_COLUMNS, typed_sales
+from quarry.sources.exports import export_lines, stream_export_files
 from quarry.sources.tables import PURCHASE_ROWS
 from quarry.streaming.logs import append_batch, read_log, run_available
 
@@ -70,16 +71,12 @@ def ingest_store_files(
     spark: SparkSession, incoming: str, table: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Process every file now present in ``incoming`` (resuming from ``checkpoint``); return the cleaned table."""
-    stream = (
-        spark.readStream.schema(PURCHASE_ROWS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("basePath", incoming)
-        .parquet(incoming)
-    )
+    stream = stream_export_files(spark, incoming, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        rows = export_lines(batch, HEADER).select(*PURCHASE_ROWS.fieldNames())
         written = read_log(spark, table, ingested_schema(spark), before_batch=batch_id)
-        append_batch(clean_batch(batch.select(*PURCHASE_ROWS.fieldNames()), written), table, batch_id)
+        append_batch(clean_batch(rows, written), table, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     return read_ingested(spark, table)

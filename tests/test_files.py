@@ -35,3 +35,25 @@ def test_catalog_rebuild_is_stable(spark, sf001):
     assert first == second
     for name, rows in tables.items():
         assert sorted(rows_of_spark(spark.read.parquet(f"{out}/{name}")), key=repr) == rows
+
+
+def test_export_lines_match_columns_by_header(spark):
+    from quarry.sources.exports import export_lines
+
+    # Made-up export files: columns in different orders, one column missing, quoted commas and empty text.
+    files = spark.createDataFrame(
+        [
+            ("a.csv", 'Product,Order ID\nCable,1\n"Desk, oak",2\n,\n'),
+            ("b.csv", 'Order ID,Price Each,Product\n3,1.5,""\n4,2.5,"say ""hi"""'),
+        ],
+        "source_file string, value string",
+    )
+    header = {"order_id": "Order ID", "product": "Product", "price_each": "Price Each"}
+    got = sorted(tuple(r) for r in export_lines(files, header).collect())
+    assert got == [
+        ("a.csv", 1, "1", "Cable", None),
+        ("a.csv", 2, "2", "Desk, oak", None),
+        ("a.csv", 3, None, None, None),
+        ("b.csv", 1, "3", "", "1.5"),
+        ("b.csv", 2, "4", 'say "hi"', "2.5"),
+    ]

@@ -20,14 +20,25 @@ ROWS = [
 ]
 
 
+def _export(lines, folder):
+    """Write made-up lines as headed CSV exports, one file per source file, in line order."""
+    out = lines.select("source_file", "line_no", *[lines[c].alias(t) for c, t in sales.HEADER.items()])
+    (
+        out.repartition("source_file").sortWithinPartitions("source_file", "line_no").drop("line_no")
+        .write.mode("append").partitionBy("source_file")
+        .options(header="true", escape='"', nullValue="", emptyValue='""')
+        .csv(folder)
+    )
+
+
 def test_later_file_first_then_restart(spark):
     run = tempfile.mkdtemp(prefix="ingest-")
     incoming, table, checkpoint = f"{run}/in", f"{run}/table", f"{run}/cp"
     df = spark.createDataFrame(ROWS, PURCHASE_ROWS)
-    df.filter("source_file = 'b.csv'").write.partitionBy("source_file").parquet(incoming)
+    _export(df.filter("source_file = 'b.csv'"), incoming)
     first = ingest_store_files(spark, incoming, table, checkpoint)
     assert sorted((r.source_file, r.line_no) for r in first.collect()) == [("b.csv", 2), ("b.csv", 3)]
-    df.filter("source_file = 'a.csv'").write.mode("append").partitionBy("source_file").parquet(incoming)
+    _export(df.filter("source_file = 'a.csv'"), incoming)
     final = ingest_store_files(spark, incoming, table, checkpoint)
     again = ingest_store_files(spark, incoming, table, checkpoint)
     want = sorted(tuple(r) for r in sales.clean_sales(df).collect())
