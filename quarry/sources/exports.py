@@ -37,23 +37,32 @@ def _fields(line: Column) -> Column:
 def export_lines(files: DataFrame, header: dict[str, str]) -> DataFrame:
     """``(source_file, line_no, *header columns)`` from whole files ``(source_file, value)``.
 
-    ``header`` maps each output column to its header text.  A final empty
-    piece after the last line break is not a line.
+    ``header`` maps each output column to its header text.  Line breaks at
+    the very end of a file do not make lines.  The header is resolved to one
+    field position per column, and every line is parsed exactly once inside
+    the generator that turns a file into rows; later filters and projections
+    only pick fields out of the parsed struct.
     """
-    split = files.select("source_file", F.split("value", r"\r?\n").alias("_lines"))
-    titles = split.select(
-        "source_file", "_lines", F.transform(_fields(F.col("_lines")[0]), lambda t: F.trim(t)).alias("_titles")
+    text = F.regexp_replace("value", r"(\r?\n)+$", "")
+    split = files.select("source_file", F.split(text, r"\r?\n").alias("_lines"))
+    titles = F.transform(_fields(F.col("_lines")[0]), lambda t: F.trim(t))
+    resolved = split.select(
+        "source_file",
+        "_lines",
+        *[F.array_position(titles, F.lit(title)).cast("int").alias(f"_at_{column}") for column, title in header.items()],
     )
-    exploded = titles.select(
-        "source_file", "_titles", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("line_no", "_line")
+    parsed = F.transform(
+        "_lines",
+        lambda line, i: F.struct(i.cast("long").alias("line_no"), F.from_csv(line, FIELDS_DDL, LINE_OPTIONS).alias("_s")),
     )
-    lines = exploded.filter(
-        (F.col("line_no") > 0) & ~((F.col("line_no") == F.col("_n") - 1) & (F.col("_line") == ""))
-    ).select("source_file", F.col("line_no").cast("long").alias("line_no"), "_titles", _fields(F.col("_line")).alias("_f"))
-    picked = []
-    for column, title in header.items():
-        at = F.array_position(F.col("_titles"), F.lit(title))
-        picked.append(F.when(at > 0, F.element_at(F.col("_f"), at.cast("int"))).alias(column))
+    lines = resolved.select("source_file", *[f"_at_{column}" for column in header], F.inline(parsed)).filter(
+        F.col("line_no") > 0
+    )
+    fields = F.array(*[F.col("_s")[f"f{i}"] for i in range(MAX_FIELDS)])
+    picked = [
+        F.when(F.col(f"_at_{column}") > 0, F.element_at(fields, F.col(f"_at_{column}"))).alias(column)
+        for column in header
+    ]
     return lines.select("source_file", "line_no", *picked)
 
 
