@@ -52,7 +52,11 @@ def parsed(pages: DataFrame) -> DataFrame:
     """
     if "_v" in pages.columns:
         return pages
-    return pages.select(*PAGE_KEY, F.try_parse_json("body").alias("_v"))
+    # The parsed value comes out of a generator (a one-element ``inline``), so
+    # it is a column of its own: filters on it cannot be pushed below the
+    # parse and repeat it, and every body is parsed exactly once.
+    once = F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v"))))
+    return pages.select(*PAGE_KEY, once)
 
 
 def _items(item_type: str) -> Column:
