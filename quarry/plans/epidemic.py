@@ -62,7 +62,9 @@ def one_row_per_day(panel: DataFrame) -> DataFrame:
     date) are always exact copies, so keeping one row per key equals
     dropping exact repeats.  Deduplicating on the key rather than on every
     column lets Spark prune the columns a query does not use before the
-    shuffle, instead of reading and shuffling the whole row.
+    shuffle, instead of reading and shuffling the whole row.  Filters on
+    other columns are applied to the raw rows first (a filter keeps or drops
+    all copies of a row alike), so they still reach the Parquet scan.
     """
     return panel.dropDuplicates(PANEL_KEY)
 
@@ -228,7 +230,7 @@ def deaths_per_population(deaths: DataFrame) -> DataFrame:
 def daily_totals(deaths: DataFrame) -> DataFrame:
     """Countries per date: new cases, new deaths and their ratio (not cumulative)."""
     return (
-        countries(typed_deaths(deaths))
+        typed_deaths(countries(deaths))
         .groupBy("date")
         .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"))
         .withColumn("death_percentage", percent_of("total_deaths", "total_cases"))
@@ -239,7 +241,7 @@ def daily_totals(deaths: DataFrame) -> DataFrame:
 def world_summary(deaths: DataFrame) -> DataFrame:
     """One row of country totals: new cases, new deaths and death percentage."""
     return (
-        countries(typed_deaths(deaths))
+        typed_deaths(countries(deaths))
         .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"))
         .withColumn("death_percentage", percent_of("total_deaths", "total_cases"))
     )
@@ -247,11 +249,12 @@ def world_summary(deaths: DataFrame) -> DataFrame:
 
 def continent_deaths(deaths: DataFrame) -> DataFrame:
     """Total new deaths per pre-aggregated group, less world-level groups and income bands."""
-    d = typed_deaths(deaths)
-    groups = d.filter(
-        F.col("continent").isNull()
-        & ~F.col("location").isin(*NOT_CONTINENTS)
-        & ~F.lower(F.col("location")).endswith("income")
+    groups = typed_deaths(
+        deaths.filter(
+            F.col("continent").isNull()
+            & ~F.col("location").isin(*NOT_CONTINENTS)
+            & ~F.lower(F.col("location")).endswith("income")
+        )
     )
     return (
         groups.groupBy("location")
@@ -268,7 +271,7 @@ def daily_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
     Locations are matched after removing trailing spaces from both sides.
     """
-    d = countries(typed_deaths(deaths)).select(
+    d = typed_deaths(countries(deaths)).select(
         "continent", "location", "date", "population", F.rtrim("location").alias("_loc")
     )
     v = typed_vaccinations(vaccinations).select(
@@ -299,9 +302,10 @@ def cumulative_vaccinations(
     running total is split by month so one long series spreads over tasks.
     """
     latest = deaths.agg(F.max("date")).scalar()
-    rows = daily_vaccinations(deaths, vaccinations).filter(
-        (F.col("date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("date") <= latest)
-    )
+    in_range = (F.col("date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("date") <= latest)
+    # Repeats are exact copies, so the range can be applied to the raw rows, where it
+    # reaches the Parquet scans, before they are deduplicated and joined.
+    rows = daily_vaccinations(deaths.filter(in_range), vaccinations.filter(in_range))
     return running_sum(
         rows, ["location"], "date", "new_vaccinations", "total_vaccinations_over_time",
         bucket=month_bucket("date"),
