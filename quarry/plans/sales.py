@@ -30,6 +30,7 @@ from quarry.operators.baskets import (
     unordered_pair_counts,
 )
 from quarry.operators.cleaning import drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
+from quarry.operators.columns import with_computed_once
 from quarry.sources import read_table
 from quarry.sources.exports import read_export_files
 from quarry.sources.files import write_table
@@ -88,11 +89,14 @@ def typed_sales(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Cast the text values and add month, sales, city label, hour and minute.
 
     Columns named in ``keep`` are carried along unchanged after the others.
+    The order date is parsed once per line, also when a later filter on its
+    hour or minute is pushed below this projection.
     """
-    order_date = parse_order_date("order_date")
+    parsed = with_computed_once(lines, {"_order_ts": parse_order_date("order_date")})
+    order_date = F.col("_order_ts")
     quantity = F.col("quantity_ordered").try_cast("int")
     price = F.col("price_each").try_cast("double")
-    return lines.select(
+    return parsed.select(
         "source_file",
         "line_no",
         F.col("order_id").try_cast("bigint").alias("order_id"),

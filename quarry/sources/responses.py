@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import utc_wall_clock, whole_number
+from quarry.operators.columns import with_computed_once
 
 PAGE_KEY = ["request_key", "page_no", "fetched_at"]
 
@@ -52,11 +53,8 @@ def parsed(pages: DataFrame) -> DataFrame:
     """
     if "_v" in pages.columns:
         return pages
-    # The parsed value comes out of a generator (a one-element ``inline``), so
-    # it is a column of its own: filters on it cannot be pushed below the
-    # parse and repeat it, and every body is parsed exactly once.
-    once = F.inline(F.array(F.struct(F.try_parse_json("body").alias("_v"))))
-    return pages.select(*PAGE_KEY, once)
+    # Filters on the parsed value must not repeat the parse.
+    return with_computed_once(pages, {"_v": F.try_parse_json("body")}, keep=PAGE_KEY)
 
 
 def _items(item_type: str) -> Column:
