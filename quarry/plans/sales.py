@@ -16,7 +16,6 @@ aggregate, so the many header copies never gather in one task.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from quarry.operators.baskets import (
     ordered_triple_counts,
     unordered_pair_counts,
 )
-from quarry.operators.cleaning import drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
+from quarry.operators.cleaning import all_null, drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
 from quarry.operators.columns import with_computed_once
 from quarry.sources import read_table
 from quarry.sources.exports import read_export_files
@@ -119,19 +118,36 @@ def clean_sales(rows: DataFrame) -> DataFrame:
 
 
 def sales_cleaning_audit(rows: DataFrame) -> DataFrame:
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("rows_left")).select(F.lit(step).alias("step"), F.lit(i).alias("_pos"), "rows_left")
-        for i, (step, df) in enumerate(cleaning_steps(rows))
+    """Lines removed by each cleaning step and lines left after it, from two scans.
+
+    Raw and blank counts come from one aggregate over the lines; the
+    deduplicated and header counts from one aggregate over the distinct raw
+    lines (the deduplication's own grouping), instead of one scan per step.
+    """
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(all_null(VALUE_COLUMNS)).alias("blank"),
+    )
+    distinct_lines = drop_blank_rows(rows, VALUE_COLUMNS).groupBy(*VALUE_COLUMNS).agg(F.lit(1).alias("_one"))
+    dedup = distinct_lines.agg(F.count(F.lit(1))).scalar()
+    headers = distinct_lines.agg(F.count_if(F.col("order_date").eqNullSafe(F.lit(HEADER["order_date"])))).scalar()
+    raw, blank = F.col("raw"), F.col("blank")
+    steps = [
+        ("raw", F.lit(0).cast("long"), raw),
+        ("blank_dropped", blank, raw - blank),
+        ("deduplicated", raw - blank - dedup, dedup),
+        ("headers_dropped", headers, dedup - headers),
     ]
-    steps = reduce(DataFrame.unionByName, counts)
-    # One row per step: the previous count is a lag over this four-row table.
-    prev = F.lag("rows_left").over(Window.orderBy("_pos"))
-    return steps.select(
-        "step",
-        F.coalesce(prev - F.col("rows_left"), F.lit(0)).cast("long").alias("rows_removed"),
-        F.col("rows_left").cast("long").alias("rows_left"),
-        "_pos",
-    ).orderBy("_pos").drop("_pos")
+    return totals.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(step).alias("step"),
+                removed.cast("long").alias("rows_removed"),
+                left.cast("long").alias("rows_left"),
+            )
+            for step, removed, left in steps
+        ]))
+    )
 
 
 def sales_null_rows(rows: DataFrame) -> DataFrame:
