@@ -16,7 +16,6 @@ aggregate, so the many header copies never gather in one task.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
