@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.functions import truncate_to_long
-from quarry.operators.cleaning import drop_incomplete, null_profile, table_shape
+from quarry.operators.cleaning import drop_incomplete, null_profile
 from quarry.operators.ranking import ordered_positions
 from quarry.operators.stats import correlation_matrix, linear_fit, pearson_pairs, ranked_pairs, sorted_pairs
 from quarry.sources import read_table
@@ -117,8 +117,32 @@ def movie_null_profile(movies: DataFrame) -> DataFrame:
 
 
 def movie_cleaning_audit(movies: DataFrame) -> DataFrame:
-    shapes = [table_shape(df, step, i) for i, (step, df) in enumerate(cleaning_steps(movies))]
-    return reduce(DataFrame.unionByName, shapes).orderBy("position").drop("position")
+    """Rows and columns after each cleaning step, from two scans.
+
+    The raw count is one aggregate; the deduplicated and complete counts
+    come from one aggregate over the distinct rows (a distinct row is
+    complete or not as a whole).  Typing and the year swap keep every row.
+    """
+    steps = cleaning_steps(movies)
+    widths = {step: len(df.columns) for step, df in steps}
+    distinct_rows = movies.distinct()
+    complete = ~reduce(lambda a, b: a | b, [
+        F.col(f"`{f.name}`").isNull() | (F.isnan(f"`{f.name}`") if f.dataType.typeName() in ("double", "float") else F.lit(False))
+        for f in movies.schema.fields
+    ])
+    deduplicated = distinct_rows.agg(F.count(F.lit(1))).scalar()
+    kept = distinct_rows.agg(F.count_if(complete)).scalar()
+    counts = {"raw": F.col("raw"), "deduplicated": deduplicated, "complete": kept, "typed": kept, "final": kept}
+    return movies.agg(F.count(F.lit(1)).alias("raw")).select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(step).alias("step"),
+                counts[step].cast("long").alias("row_count"),
+                F.lit(widths[step]).cast("int").alias("column_count"),
+            )
+            for step, _ in steps
+        ]))
+    )
 
 
 # --------------------------------------------------------------------------- jobs
