@@ -130,8 +130,9 @@ def movie_cleaning_audit(movies: DataFrame) -> DataFrame:
         F.col(f"`{f.name}`").isNull() | (F.isnan(f"`{f.name}`") if f.dataType.typeName() in ("double", "float") else F.lit(False))
         for f in movies.schema.fields
     ])
-    deduplicated = distinct_rows.agg(F.count(F.lit(1))).scalar()
-    kept = distinct_rows.agg(F.count_if(complete)).scalar()
+    # One subquery for both counts, so the distinct rows are aggregated once.
+    both = distinct_rows.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(complete).alias("k"))).scalar()
+    deduplicated, kept = both.getField("n"), both.getField("k")
     counts = {"raw": F.col("raw"), "deduplicated": deduplicated, "complete": kept, "typed": kept, "final": kept}
     return movies.agg(F.count(F.lit(1)).alias("raw")).select(
         F.inline(F.array(*[

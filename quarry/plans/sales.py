@@ -128,8 +128,14 @@ def sales_cleaning_audit(rows: DataFrame) -> DataFrame:
         F.count_if(all_null(VALUE_COLUMNS)).alias("blank"),
     )
     distinct_lines = drop_blank_rows(rows, VALUE_COLUMNS).groupBy(*VALUE_COLUMNS).agg(F.lit(1).alias("_one"))
-    dedup = distinct_lines.agg(F.count(F.lit(1))).scalar()
-    headers = distinct_lines.agg(F.count_if(F.col("order_date").eqNullSafe(F.lit(HEADER["order_date"])))).scalar()
+    # One subquery for both counts, so the distinct lines are aggregated once.
+    both = distinct_lines.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("order_date").eqNullSafe(F.lit(HEADER["order_date"]))).alias("h"),
+        )
+    ).scalar()
+    dedup, headers = both.getField("n"), both.getField("h")
     raw, blank = F.col("raw"), F.col("blank")
     steps = [
         ("raw", F.lit(0).cast("long"), raw),
