@@ -2,9 +2,10 @@
 
 Written tables live in a shared folder that every executor can reach.  The
 folder is taken from the session: ``spark.quarry.workspace`` when it is set,
-otherwise a ``quarry`` folder inside the session's checkpoint directory
-(``spark.checkpoint.dir``), otherwise one inside the catalog warehouse
-(``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+otherwise a ``quarry`` folder inside ``spark.checkpoint.dir``, otherwise one
+inside the catalog warehouse (``spark.sql.warehouse.dir``), which a cluster
+keeps on shared storage.  All three are settings, not folders made for one
+session, so a later session with the same settings finds the stored tables.
 Jobs never fall back to a machine-local temporary folder: on a cluster that
 would lose data when an executor goes.
 """
@@ -19,19 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 WORKSPACE_CONF = "spark.quarry.workspace"
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:  # Spark Connect sessions have no SparkContext
-        found = None
-    return found or spark.conf.get("spark.checkpoint.dir", None)
-
-
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Path of ``parts`` inside the shared workspace folder of this session."""
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
-        shared = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir", None)
         if not shared:
             raise RuntimeError(f"no shared folder: set {WORKSPACE_CONF} or spark.checkpoint.dir")
         base = shared.rstrip("/") + "/quarry"
