@@ -129,4 +129,5 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
     out = np.zeros(len(words) - n + 1, dtype=np.uint64)
     for k in range(n):
         out = out * np.uint64(_STEP) + words[k : k + len(out)]
-    return np.unique(mixed(out + np.uint64(n)))
+    out = np.sort(mixed(out + np.uint64(n)))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
