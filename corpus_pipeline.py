@@ -1,16 +1,75 @@
-"""Turn raw documents into a deduplicated, mixed and encoded training corpus, stage by stage."""
+"""Turn raw documents into a deduplicated, mixed and encoded training corpus, stage by stage.
+
+A stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame.  All stages but
+the last return the columns of ``docs``.  What a stage returns is written before the next one reads it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from quarry.llm.exact_copies import mark_copies
+from quarry.llm.languages import UNKNOWN, language, learn_languages
+from quarry.llm.mixing import mixed_documents
+from quarry.llm.near_copies import group_near_copies
 from quarry.llm.storage import documents, stored
+from quarry.llm.token_ids import encode
+from quarry.operators.columns import with_computed_once
+
+
+def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``docs`` without those whose id is marked as not kept; a row without an id stays."""
+    return docs.join(marked.filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Reject documents without a language: null, empty or without a letter.  A missing ``lang`` is filled in.
+
+    The network learns from the documents that have a ``lang``; if none has, nothing can be judged and all stay.
+    """
+    net = learn_languages(docs)
+    if net is None:
+        return docs
+    judged = with_computed_once(docs, {"_found": language(F.col("text"), net)["lang"]}).filter(F.col("_found") != UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+
+
+def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each text; a row that repeats another's id and text goes too."""
+    once = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    left = _without(docs, mark_copies(docs)).withColumn("_copy", F.row_number().over(once))
+    return left.filter("_copy = 1").select(*docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies: runs of five words, a similarity of 0.8 or more."""
+    return _without(docs, group_near_copies(docs))
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mix the sources to their weights; each row is a stretch of a document as the mix takes it."""
+    return mixed_documents(docs)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every stretch, and the text they decode to; the tokenizer lies in ``$TOKENIZER_DIR``."""
+    return encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
 
-STAGES: list = []
+STAGES = [
+    ("languages", known_languages),
+    ("exact copies", without_exact_copies),
+    ("near copies", without_near_copies),
+    ("mixing", mixed_sources),
+    ("token ids", encoded),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; each stage's rows are written before the next reads them."""
+    """Apply all stages to the documents of a data folder."""
     docs = documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))

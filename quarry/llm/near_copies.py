@@ -124,9 +124,9 @@ def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     document: a repeated row is grouped by its text and kept when its id is, and so is a row without an id.
     Other columns play no part.
 
-    Documents with equal sets stand for each other.  Within a band's bucket every document is compared with a
-    few pivots, then with more of them each round; a bucket is done when all its documents
-    hang together or all have been pivots.  So a large group of near copies takes about one
+    Documents with equal sets stand for each other.  Within a band's bucket every document is compared with the
+    one that shares most buckets with others, then with more pivots each round; a bucket is done when all its
+    documents hang together or all have been pivots.  So a large group of near copies takes about one
     comparison a document, and no pair of a bucket is left out that could still join two groups.
     """
     rows = stored(_sketched(docs, length))
@@ -136,45 +136,55 @@ def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     classes = stored(classes)
     placed = classes.select("id", "sketch").mapInArrow(_banded, "key long, id long")
     shared = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    open_rows = stored(placed.join(shared.select("key"), "key"))
-    candidates = open_rows.select("id").distinct()
-    sketches = stored(classes.select("id", "size", "sketch").join(candidates, "id"))
+    open_rows = stored(placed.join(shared, "key"))
+    candidates = stored(open_rows.groupBy("id").agg(F.sum("n").alias("near")))
+    open_rows = open_rows.join(candidates, "id").select("key", "id", "near")
+    sketches = stored(classes.select("id", "size", "sketch").join(candidates.select("id"), "id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([s.view(np.int64) for s in _sets(batch.column(1), length)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "runs"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates.select("id"), "id")
     full = stored(texts.mapInArrow(sets, "id long, runs array<long>"))
 
-    # The likelihood's error is about sqrt(j * (1 - j) / registers); five times that loses no link.
+    # The likelihood's error is about sqrt(j * (1 - j) / registers); four times that loses one link of 30,000 at the threshold.
     j = percent / 100
-    least = j - 5 * (j * (1 - j) / (BANDS * ROWS)) ** 0.5
-    links = components = None
+    least = j - 4 * (j * (1 - j) / (BANDS * ROWS)) ** 0.5
+    components = links = tried = None
     pivots = 4
     while not open_rows.isEmpty():
         group = F.coalesce("component_id", "id") if components else F.col("id")
-        now = (open_rows.join(components, "id", "left") if components else open_rows).select("key", "id", group.alias("group"))
-        mixed_keys = now.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("g"), F.max("group").alias("h"), F.min(F.xxhash64("id")).alias("first"))
-        rank = (F.xxhash64("id").cast("double") / 2.0**64 + 0.5) * F.col("n")
+        now = open_rows.join(components, "id", "left") if components else open_rows
+        now = now.select("key", "id", "near", group.alias("group"))
+        place = F.struct("near", "id")
+        buckets = now.groupBy("key").agg(
+            F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.max(place).alias("centre")
+        )
+        chance = (F.xxhash64("id").cast("double") / 2.0**64 + 0.5) * F.col("n") < (pivots if tried else 0)
         now = stored(
-            now.join(mixed_keys.filter("g <> h"), "key").select(
-                "key", "id", "group", ((rank < pivots) | (F.xxhash64("id") == F.col("first")) | (F.col("n") <= pivots)).alias("pivot")
+            now.join(buckets.filter("low <> high"), "key").select(
+                "key", "id", "near", "group", (chance | (place == F.col("centre")) | (F.col("n") <= pivots)).alias("pivot")
             )
         )
         other = now.filter("pivot").select("key", F.col("id").alias("p"), F.col("group").alias("p_group"))
         pairs = now.join(other, "key").filter("group <> p_group").select(F.greatest("id", "p").alias("a"), F.least("id", "p").alias("b")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
         likely = pairs.join(_of(sketches, "a"), "a").join(_of(sketches, "b"), "b").mapInArrow(_likely(least), "a long, b long")
         both = F.size(F.array_intersect("runs_a", "runs_b"))
-        confirmed = likely.join(_of(full, "a"), "a").join(_of(full, "b"), "b").filter(
-            100 * both >= percent * (F.size("runs_a") + F.size("runs_b") - both)
+        found = stored(
+            likely.join(_of(full, "a"), "a")
+            .join(_of(full, "b"), "b")
+            .filter(100 * both >= percent * (F.size("runs_a") + F.size("runs_b") - both))
+            .select("a", "b")
         )
-        found = stored(confirmed.select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        open_rows = now.filter("NOT pivot").select("key", "id")
-        pivots *= 8
+        tried = tried.unionByName(pairs) if tried else pairs
+        if not found.isEmpty():
+            links = links.unionByName(found) if links else found
+            components = connected_components(links)
+        open_rows = now.filter("NOT pivot").select("key", "id", "near")
+        pivots *= 16
 
     classes = classes.select("digest", "id")
     if components:

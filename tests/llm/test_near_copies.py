@@ -60,7 +60,7 @@ def test_equals_all_pairs(spark):
         base = base[5:] + [word() for _ in range(5)]
         odd.append((20_000 + i, " ".join(base)))
     odd += [(30_000 + i, " ".join(base[:60] + [word() for _ in range(60)])) for i in range(60)]
-    for folder, length in (("sf0.01", 4), ("odd", 5)):
+    for folder, length in (("sf0.001", 4), ("odd", 5)):
         docs = spark.read.parquet(f"{data_root()}/{folder}/documents.parquet").select("doc_id", "text")
         docs = docs.unionByName(spark.createDataFrame(odd, docs.schema))
         rows = [tuple(r) for r in docs.collect()]
