@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -45,7 +47,8 @@ def ordered_positions(
     """
     n = num_slices or _slices(df)
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    ranged = (
+    # Range bounds come from a random sample, so the rows and the slice sizes must read one and the same partitioning.
+    ranged = cut_lineage(
         df.withColumn("_w", weight)
         .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group_cols], *order)
         .withColumn("_slice", F.spark_partition_id())
