@@ -1,14 +1,12 @@
 """Headed CSV export files read with their line numbers, columns matched by header name.
 
 Store systems export one CSV file per store and month: a header line, then
-one line per order line.  Each file is read whole (``wholetext``), split into
-lines and numbered, so every value keeps the file name and the 1-based number
-of its line after the header.  The header line of each file is parsed too,
-and every wanted column is taken from the position its header text has in
-that file; a column whose header is missing is NULL in that file.  Lines are
-parsed with Spark's CSV parser (``from_csv``), so quoted commas and quotes
-survive.  Fields must not hold line breaks, and one file must fit in a task's
-memory: exports are written per store and month, which bounds their size.
+one record per order line.  Each file is read whole and its records are
+numbered from 1, so every value keeps the file name and its place in the file.
+Every wanted column is taken from where its header text stands in that file; a
+column whose header is missing is NULL there.  Fields may hold commas, quotes
+and line breaks, and a file may have any number of columns.  One file must fit
+in a task's memory: exports are written per store and month, which bounds their size.
 
 Files are laid out as ``<folder>/source_file=<file name>/<part file>``, so the
 file name comes back from the folder name for batch and streaming reads alike.
@@ -16,54 +14,45 @@ file name comes back from the folder name for batch and streaming reads alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
-# As many fields as a line may carry; extra fields are ignored, missing ones are NULL.
-MAX_FIELDS = 32
-FIELDS_DDL = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-# NULL is an unquoted empty field; a quoted empty field is empty text.
-LINE_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "escape": '"', "mode": "PERMISSIVE"}
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 FILE_SCHEMA = StructType([StructField("value", StringType()), StructField("source_file", StringType())])
 
-
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, FIELDS_DDL, LINE_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+#: Records handed to Spark at once.
+RECORDS = 10_000
 
 
 def export_lines(files: DataFrame, header: dict[str, str]) -> DataFrame:
     """``(source_file, line_no, *header columns)`` from whole files ``(source_file, value)``.
 
-    ``header`` maps each output column to its header text.  Line breaks at
-    the very end of a file do not make lines.  The header is resolved to one
-    field position per column, and every line is parsed exactly once inside
-    the generator that turns a file into rows; later filters and projections
-    only pick fields out of the parsed struct.
+    ``header`` maps each output column to its header text.  An unquoted empty
+    field is NULL, a quoted one is empty text.  A record of commas alone is a
+    line of NULLs; a line with nothing on it is skipped and not numbered, wherever it stands.
     """
-    text = F.regexp_replace("value", r"(\r?\n)+$", "")
-    split = files.select("source_file", F.split(text, r"\r?\n").alias("_lines"))
-    titles = F.transform(_fields(F.col("_lines")[0]), lambda t: F.trim(t))
-    resolved = split.select(
-        "source_file",
-        "_lines",
-        *[F.array_position(titles, F.lit(title)).cast("int").alias(f"_at_{column}") for column, title in header.items()],
-    )
-    parsed = F.transform(
-        "_lines",
-        lambda line, i: F.struct(i.cast("long").alias("line_no"), F.from_csv(line, FIELDS_DDL, LINE_OPTIONS).alias("_s")),
-    )
-    lines = resolved.select("source_file", *[f"_at_{column}" for column in header], F.inline(parsed)).filter(
-        F.col("line_no") > 0
-    )
-    fields = F.array(*[F.col("_s")[f"f{i}"] for i in range(MAX_FIELDS)])
-    picked = [
-        F.when(F.col(f"_at_{column}") > 0, F.element_at(fields, F.col(f"_at_{column}"))).alias(column)
-        for column in header
-    ]
-    return lines.select("source_file", "line_no", *picked)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for name, text in zip(batch.column(0), batch.column(1), strict=True):
+                records = filter(None, csv.reader(io.StringIO(text.as_py() or "", newline=""), quoting=csv.QUOTE_NOTNULL))
+                titles = [(title or "").strip() for title in next(records, [])]
+                places = [titles.index(title) if title in titles else sys.maxsize for title in header.values()]
+                for part in batched(enumerate(records, 1), RECORDS):
+                    fields = [[r[k] if k < len(r) else None for _, r in part] for k in places]
+                    columns = [pa.array([name.as_py()] * len(part), pa.string()), pa.array([n for n, _ in part], pa.int64())]
+                    columns += [pa.array(f, pa.string()) for f in fields]
+                    yield pa.RecordBatch.from_arrays(columns, ["source_file", "line_no", *header])
+
+    schema = ", ".join(["source_file string", "line_no long", *(f"`{column}` string" for column in header)])
+    return files.select("source_file", "value").mapInArrow(read, schema)
 
 
 def read_export_files(spark: SparkSession, folder: str, header: dict[str, str]) -> DataFrame:
