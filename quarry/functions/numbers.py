@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # An optionally signed run of decimal digits, nothing else (no spaces, no point).
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def col(c: ColumnOrName) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import ColumnOrName, col
 
 # 'MM/dd/yy HH:mm' as written by the store exports; two-digit years are 20yy.
-ORDER_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+ORDER_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 # ISO-8601 duration with weeks, days, hours, minutes and (fractional) seconds.
-DURATION_PATTERN = r"^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
+DURATION_PATTERN = r"^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
 
 # Seconds in one unit of each duration group, in pattern order.
 DURATION_UNIT_SECONDS = (604800, 86400, 3600, 60, 1)
@@ -32,16 +32,13 @@ def parse_order_date(c: ColumnOrName) -> Column:
     return F.when(c.rlike(ORDER_DATE_PATTERN), stamp)
 
 
-def utc_wall_clock(c: ColumnOrName, session_time_zone: str) -> Column:
+def utc_wall_clock(c: ColumnOrName) -> Column:
     """An ISO-8601 instant (``2022-11-03T19:19:19Z``) as its UTC wall-clock ``timestamp_ntz``.
 
-    ``try_to_timestamp`` yields an instant; casting it to ``timestamp_ntz``
-    renders it in the session zone, which ``convert_timezone`` moves to UTC.
+    Counts the microseconds since 1970, so clock changes of the session's zone play no part.
     """
-    local = F.try_to_timestamp(col(c)).cast("timestamp_ntz")
-    if session_time_zone in ("UTC", "Etc/UTC", "Z", "GMT"):
-        return local
-    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local)
+    seconds = F.unix_micros(F.try_to_timestamp(col(c))).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def weekday_name(c: ColumnOrName) -> Column:
@@ -65,5 +62,5 @@ def duration_seconds(c: ColumnOrName) -> Column:
         piece = F.regexp_extract(c, DURATION_PATTERN, group)
         value = F.coalesce(F.nullif(piece, F.lit("")).cast("double"), F.lit(0.0)) * F.lit(float(unit))
         total = value if total is None else total + value
-    valid = c.rlike(DURATION_PATTERN) & c.rlike("[0-9]") & ~c.rlike("T$")
+    valid = c.rlike(DURATION_PATTERN) & c.rlike("[0-9]") & ~c.rlike(r"T\z")
     return F.when(valid, total)

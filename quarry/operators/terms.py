@@ -40,7 +40,7 @@ def term_occurrences(word_lists: DataFrame, words_col: str, stop_words: list[str
     one_word = word_lists.select(F.explode(words_col).alias("_word"))
     terms = one_word.select(F.explode(word_terms("_word")).alias("term"))
     return terms.filter(
-        (F.length("term") > 0) & ~F.col("term").rlike(r"^[0-9]+$") & ~F.array_contains(stop_array, F.col("term"))
+        (F.length("term") > 0) & ~F.col("term").rlike(r"\A\p{Nd}+\z") & ~F.array_contains(stop_array, F.col("term"))
     )
 
 

@@ -34,20 +34,13 @@ from quarry.operators.stats import (
 from quarry.operators.terms import approx_term_counts, term_counts, term_occurrences, top_terms, words
 from quarry.sources import read_table
 from quarry.sources import responses as R
-from quarry.sources.files import read_csv, read_or_empty, write_csv, write_table
+from quarry.sources.files import read_csv, read_newest, write_csv, write_newer, write_table
+from quarry.sources.responses import flatten_videos
 from quarry.workspace import cut_lineage, input_tag, workspace
 
-def _tz(df: DataFrame) -> str:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 # --------------------------------------------------------------------------- tables
 
 
-def flatten_videos(video_pages: DataFrame) -> DataFrame:
-    return R.flatten_videos(video_pages, _tz(video_pages))
-
-
 def latest_videos(video_pages: DataFrame) -> DataFrame:
     return R.latest_videos(flatten_videos(video_pages))
 
@@ -356,29 +349,45 @@ def run_video_catalog_build(spark: SparkSession, data_dir: str, out_dir: str | N
     return reduce(DataFrame.unionByName, counts)
 
 
+def rejects_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where the flatten jobs write the rejected responses of a table."""
+    return workspace(spark, "rejects", input_tag(data_dir), table)
+
+
+def _write_rejects(spark: SparkSession, data_dir: str, table: str, rejects: DataFrame) -> None:
+    write_table(rejects.distinct(), rejects_path(spark, data_dir, table))
+
+
 def run_flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _channels(spark, data_dir)
+    pages = _pages(spark, data_dir, "channel_pages")
+    _write_rejects(spark, data_dir, "channel_pages", R.malformed_rejects(pages, "channel_pages"))
+    return R.flatten_channels(pages)
 
 
 def run_flatten_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _items(spark, data_dir)
+    pages = _pages(spark, data_dir, "playlist_pages")
+    _write_rejects(spark, data_dir, "playlist_pages", R.malformed_rejects(pages, "playlist_pages"))
+    return R.flatten_playlist_pages(pages)
 
 
 def run_flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_videos(_pages(spark, data_dir, "video_pages"))
+    pages = _pages(spark, data_dir, "video_pages")
+    _write_rejects(spark, data_dir, "video_pages", R.malformed_rejects(pages, "video_pages"))
+    return flatten_videos(pages)
 
 
 def run_flatten_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _comments(spark, data_dir)
+    pages = _pages(spark, data_dir, "comment_pages")
+    _write_rejects(spark, data_dir, "comment_pages", R.comment_rejects(pages))
+    return R.flatten_comments(pages)
 
 
 def run_video_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the video fetches of ``data_dir`` into the stored videos table and return it."""
     path = f"{out_dir or workspace(spark, 'catalog', input_tag(data_dir))}/videos_upserted"
     fetched = flatten_videos(_pages(spark, data_dir, "video_pages"))
-    stored = read_or_empty(spark, path, fetched.schema)
-    merged = cut_lineage(upsert_videos(stored, fetched))
-    return write_table(merged, path)
+    stored, version = read_newest(spark, path, fetched.schema)
+    return write_newer(upsert_videos(stored, fetched), path, version)
 
 
 def run_assemble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

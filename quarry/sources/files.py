@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StructField, StructType
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -59,6 +59,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+VERSION = "_version"
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
+    """The newest version of the table at ``path`` and its number; an empty table and 0 before the first."""
+    versions = read_or_empty(spark, path, StructType([*schema.fields, StructField(VERSION, IntegerType())]))
+    newest = versions.agg(F.max(VERSION)).first()[0] or 0
+    return versions.filter(F.col(VERSION) == newest).drop(VERSION), newest
+
+
+def write_newer(df: DataFrame, path: str, replaced: int) -> DataFrame:
+    """Write ``df`` as the version after ``replaced`` and return it as stored.
+
+    Earlier versions stay as they are, so a job that dies while it writes loses nothing, and ``df`` may read them.
+    """
+    df.withColumn(VERSION, F.lit(replaced + 1)).write.mode("append").partitionBy(VERSION).parquet(path)
+    return read_newest(df.sparkSession, path, df.schema)[0]
+
+
 def _nested(dtype) -> bool:
     return isinstance(dtype, (ArrayType, MapType, StructType))
 

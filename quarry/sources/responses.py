@@ -133,7 +133,7 @@ def flatten_playlist_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_videos(pages: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+def flatten_videos(pages: DataFrame) -> DataFrame:
     """Every video item of every valid page, one row per item and fetch."""
     items = parsed(pages).filter(F.col("_v").isNotNull()).select(
         "fetched_at", F.explode(_items(VIDEO_ITEMS)).alias("i")
@@ -147,7 +147,7 @@ def flatten_videos(pages: DataFrame, session_time_zone: str = "UTC") -> DataFram
         sn["title"].alias("title"),
         sn["description"].alias("description"),
         sn["tags"].alias("tags"),
-        utc_wall_clock(sn["publishedAt"], session_time_zone).alias("published_at"),
+        utc_wall_clock(sn["publishedAt"]).alias("published_at"),
         whole_number(st["viewCount"]).alias("view_count"),
         whole_number(st["likeCount"]).alias("like_count"),
         whole_number(st["favoriteCount"]).alias("favorite_count"),

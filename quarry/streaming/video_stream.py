@@ -28,9 +28,9 @@ def _rejects_schema(spark: SparkSession):
     return R.malformed_rejects(spark.createDataFrame([], RESPONSE_PAGES), "video_pages").schema
 
 
-def newer_videos(pages: DataFrame, written: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+def newer_videos(pages: DataFrame, written: DataFrame) -> DataFrame:
     """The latest row per video of ``pages``, kept only where it beats what was ``written`` before."""
-    candidates = R.latest_videos(R.flatten_videos(pages, session_time_zone))
+    candidates = R.latest_videos(R.flatten_videos(pages))
     best = written.groupBy("video_id").agg(F.max(F.struct("fetched_at", "view_count")).alias("_best"))
     beaten = candidates.join(best, "video_id", "left").filter(
         F.col("_best").isNull() | (F.struct("fetched_at", "view_count") > F.col("_best"))
@@ -50,14 +50,13 @@ def stream_latest_videos(
     spark: SparkSession, incoming: str, table: str, rejects: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Process every response file now in ``incoming`` (resuming from ``checkpoint``); return the latest videos."""
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
     stream = spark.readStream.schema(RESPONSE_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pages = batch.persist()
         written = read_log(spark, table, _schema(spark), before_batch=batch_id)
         append_batch(R.malformed_rejects(pages, "video_pages"), rejects, batch_id)
-        append_batch(newer_videos(pages, written, tz), table, batch_id)
+        append_batch(newer_videos(pages, written), table, batch_id)
         pages.unpersist()
 
     run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
