@@ -238,6 +238,17 @@ def daily_totals(deaths: DataFrame) -> DataFrame:
     )
 
 
+def mortality_trend(deaths: DataFrame) -> DataFrame:
+    """Countries per month: new cases, new deaths and the ratio of the two sums."""
+    return (
+        typed_deaths(countries(deaths))
+        .groupBy("location", F.trunc("date", "month").alias("month"))
+        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+        .withColumn("mortality_percentage", percent_of("new_deaths", "new_cases"))
+        .orderBy("location", "month")
+    )
+
+
 def world_summary(deaths: DataFrame) -> DataFrame:
     """One row of country totals: new cases, new deaths and death percentage."""
     return (
@@ -474,6 +485,10 @@ def run_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(_deaths(spark, data_dir))
 
 
+def run_mortality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mortality_trend(_deaths(spark, data_dir))
+
+
 def run_daily_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_vaccinations(_deaths(spark, data_dir), _vaccinations(spark, data_dir)).orderBy("location", "date")
 

@@ -26,6 +26,16 @@ typed_vaccinations AS (
   FROM (SELECT DISTINCT * FROM vaccinations)
 )"""
 
+MORTALITY_TREND = f"""
+WITH {_TYPED_DEATHS.strip()}
+SELECT location, month, new_cases, new_deaths,
+       CASE WHEN new_cases <> 0 THEN new_deaths::DOUBLE / new_cases * 100 END AS mortality_percentage
+FROM (SELECT location, CAST(date_trunc('month', date) AS DATE) AS month,
+             sum(new_cases) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths
+      FROM typed_deaths WHERE continent IS NOT NULL GROUP BY ALL)
+ORDER BY location, month
+"""
+
 _DAILY_VACCINATIONS = f"""
 WITH {_TYPED_DEATHS.strip()},
 {_TYPED_VACCINATIONS.strip()},

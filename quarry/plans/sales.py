@@ -30,6 +30,7 @@ from quarry.operators.baskets import (
 from quarry.operators.cleaning import all_null, drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
 from quarry.operators.columns import with_computed_once
 from quarry.sources import read_table
+from quarry.operators.ranking import competition_rank
 from quarry.sources.exports import read_export_files
 from quarry.sources.files import write_table
 from quarry.sources.tables import PURCHASE_ROWS
@@ -175,6 +176,15 @@ def monthly_sales(clean: DataFrame) -> DataFrame:
     )
 
 
+def monthly_best_sellers(clean: DataFrame) -> DataFrame:
+    """Products of each month ranked by units sold; equal units share a rank, unknown units come last."""
+    sold = clean.groupBy("month", "product").agg(
+        F.sum("quantity_ordered").cast("long").alias("quantity_ordered"), exact_sum("sales").alias("sales")
+    )
+    ranked = competition_rank(sold, "quantity_ordered", "quantity_rank", group_cols=["month"])
+    return ranked.orderBy("month", "quantity_rank", "product")
+
+
 def city_sales(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("city")
@@ -327,6 +337,10 @@ def run_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales(_clean(spark, data_dir))
 
 
+def run_monthly_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_best_sellers(_clean(spark, data_dir))
+
+
 def run_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_sales(_clean(spark, data_dir))
 

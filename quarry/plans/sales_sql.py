@@ -71,6 +71,13 @@ SELECT month, CAST(sum(quantity_ordered) AS BIGINT) AS quantity_ordered, sum(sal
 FROM clean WHERE month IS NOT NULL GROUP BY month ORDER BY month
 """
 
+MONTHLY_BEST_SELLERS = f"""{_CLEAN}
+SELECT month, product, units AS quantity_ordered, sales,
+       CAST(rank() OVER (PARTITION BY month ORDER BY units DESC NULLS LAST) AS INTEGER) AS quantity_rank
+FROM (SELECT month, product, CAST(sum(quantity_ordered) AS BIGINT) AS units, sum(sales) AS sales FROM clean GROUP BY ALL)
+ORDER BY month NULLS FIRST, quantity_rank, product NULLS FIRST
+"""
+
 CITY_SALES = f"""{_CLEAN}
 SELECT city, sum(sales) AS sales, CAST(sum(quantity_ordered) AS BIGINT) AS quantity_ordered
 FROM clean GROUP BY city ORDER BY sales DESC NULLS LAST, city

@@ -17,6 +17,7 @@ CASES = [
     ("death_ranking", epidemic.run_death_ranking, epidemic_sql.DEATH_RANKING),
     ("country_list", epidemic.run_country_list, epidemic_sql.COUNTRY_LIST),
     ("deaths_per_population", epidemic.run_deaths_per_population, epidemic_sql.DEATHS_PER_POPULATION),
+    ("mortality_trend", epidemic.run_mortality_trend, epidemic_sql.MORTALITY_TREND),
     ("daily_totals", epidemic.run_daily_totals, epidemic_sql.DAILY_TOTALS),
     ("daily_vaccinations", epidemic.run_daily_vaccinations, epidemic_sql.DAILY_VACCINATIONS),
     ("first_vaccination", epidemic.run_first_vaccination, epidemic_sql.FIRST_VACCINATION),

@@ -13,6 +13,7 @@ CASES = [
     ("sales_cleaning_audit", sales.run_sales_cleaning_audit, sales_sql.SALES_CLEANING_AUDIT, True),
     ("sales_null_rows", sales.run_sales_null_rows, sales_sql.SALES_NULL_ROWS, False),
     ("sales_null_profile", sales.run_sales_null_profile, sales_sql.SALES_NULL_PROFILE, False),
+    ("monthly_best_sellers", sales.run_monthly_best_sellers, sales_sql.MONTHLY_BEST_SELLERS, True),
     ("monthly_sales", sales.run_monthly_sales, sales_sql.MONTHLY_SALES, True),
     ("city_sales", sales.run_city_sales, sales_sql.CITY_SALES, True),
     ("hourly_sales", sales.run_hourly_sales, sales_sql.HOURLY_SALES, True),
