@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -26,6 +26,8 @@ from quarry.llm.words import blank_separated, mixed, runs, text_bytes, word_hash
 BANDS, ROWS = 48, 6
 #: Base and rate of the registers' exponential scale.
 BASE, RATE = 1.001, 20.0
+#: Buckets of up to so many documents are compared pair by pair.
+SMALL = 4
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -115,6 +117,57 @@ def _of(table: DataFrame, side: str) -> DataFrame:
     return table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "id"])
 
 
+def _linking(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets overlap by ``percent`` of their union or more."""
+    both = F.size(F.array_intersect("runs_a", "runs_b"))
+    sets = pairs.join(_of(full, "a"), "a").join(_of(full, "b"), "b")
+    return sets.filter(100 * both >= percent * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
+
+
+def _around_centres(members: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of ``members`` (``centre``, ``id``, ``group``) to their centre, and pairs of two groups around one centre that may link.
+
+    A member is described by the runs in which it differs from its centre.  Two members at the threshold differ
+    from each other by a known number of runs at most, so they must differ from the centre in so many common runs.
+    With the rare runs first, one of these lies in the first part of both lists: only members that meet
+    there are paired, and no link is missed.
+    """
+    sets = members.join(full.select("id", F.col("runs").alias("theirs")), "id")
+    sets = sets.join(full.select(F.col("id").alias("centre"), F.col("runs").alias("own")), "centre")
+    differing = F.concat(F.array_except("theirs", "own"), F.array_except("own", "theirs"))
+    differing = stored(
+        sets.select("centre", "id", "group", F.size("theirs").alias("n"), F.size("own").alias("n_own"), differing.alias("runs"))
+        .withColumn("d", F.size("runs"))
+    )
+    more, less = 100 + percent, 100 - percent
+    linked = more * F.col("d") <= less * (F.col("n") + F.col("n_own"))
+    direct = differing.filter(linked).select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
+
+    parts = differing.select("centre", "id", "group", "n", "n_own", "d", linked.alias("linked"), F.explode("runs").alias("run"))
+    common = parts.groupBy("centre", "run").agg(
+        F.count(F.lit(1)).alias("times"), F.min("group").alias("low"), F.max("group").alias("high")
+    )
+    # ``left`` counts the run and those after it.  Runs of one member only pair nothing; they come first and need no place.
+    rare_last = Window.partitionBy("centre", "id").orderBy(F.desc("times"), F.desc("run"))
+    parts = parts.join(common.filter("times > 1"), ["centre", "run"]).withColumn("left", F.row_number().over(rare_last))
+    parts = stored(parts.filter("low <> high").drop("times", "low", "high"))
+
+    # Of two members in different groups one at least isn't linked with the centre; it stands on the first side.
+    one = parts.filter(~F.col("linked") & (2 * more * F.col("left") >= more * F.col("d") - less * (F.col("n") + F.col("n_own"))))
+    other = parts.filter(2 * more * F.col("left") >= more * F.col("d") + less * (F.col("n_own") - F.col("n")))
+    x, y = one.alias("x"), other.alias("y")
+    needed = more * (F.col("x.d") + F.col("y.d")) - less * (F.col("x.n") + F.col("y.n"))
+    meet = (
+        (F.col("x.centre") == F.col("y.centre"))
+        & (F.col("x.run") == F.col("y.run"))
+        & (F.col("x.group") != F.col("y.group"))
+        & (2 * more * F.least("x.left", "y.left") >= needed)
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+    )
+    pairs = x.join(y, meet).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+    return direct, pairs
+
+
 def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``length``-word runs overlap by ``percent`` of their union or more.
 
@@ -124,10 +177,10 @@ def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     document: a repeated row is grouped by its text and kept when its id is, and so is a row without an id.
     Other columns play no part.
 
-    Documents with equal sets stand for each other.  Within a band's bucket every document is compared with the
-    one that shares most buckets with others, then with more pivots each round; a bucket is done when all its
-    documents hang together or all have been pivots.  So a large group of near copies takes about one
-    comparison a document, and no pair of a bucket is left out that could still join two groups.
+    Documents with equal sets stand for each other.  Small buckets of a band are compared pair by pair.  In a
+    larger one every document is compared with the centre, the one that shares most buckets with others; documents
+    that this leaves in different groups are paired by the runs in which they differ from the centre.  So a
+    large group of near copies takes about one comparison a document, and no pair that could join two groups is left out.
     """
     rows = stored(_sketched(docs, length))
     classes = rows.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).groupBy("digest").agg(
@@ -136,9 +189,8 @@ def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     classes = stored(classes)
     placed = classes.select("id", "sketch").mapInArrow(_banded, "key long, id long")
     shared = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    open_rows = stored(placed.join(shared, "key"))
-    candidates = stored(open_rows.groupBy("id").agg(F.sum("n").alias("near")))
-    open_rows = open_rows.join(candidates, "id").select("key", "id", "near")
+    bucketed = stored(placed.join(shared, "key"))
+    candidates = stored(bucketed.groupBy("id").agg(F.sum("n").alias("near")))
     sketches = stored(classes.select("id", "size", "sketch").join(candidates.select("id"), "id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,46 +201,30 @@ def group_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates.select("id"), "id")
     full = stored(texts.mapInArrow(sets, "id long, runs array<long>"))
 
+    place = F.struct("near", "id")
+    centres = bucketed.join(candidates, "id").groupBy("key").agg(F.max(place)["id"].alias("centre"))
+    bucketed = stored(bucketed.join(centres, "key"))
+    small = bucketed.filter(F.col("n") <= SMALL)
+    pairs = small.join(small.select("key", F.col("id").alias("p")), "key").filter("id > p").select(F.col("id").alias("a"), F.col("p").alias("b"))
+    large = bucketed.filter((F.col("n") > SMALL) & (F.col("id") != F.col("centre"))).select("centre", "id").distinct()
+    large = stored(large)
+    to_centre = large.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
+    pairs = pairs.unionByName(to_centre).distinct()
     # The likelihood's error is about sqrt(j * (1 - j) / registers); four times that loses one link of 30,000 at the threshold.
     j = percent / 100
     least = j - 4 * (j * (1 - j) / (BANDS * ROWS)) ** 0.5
-    components = links = tried = None
-    pivots = 4
-    while not open_rows.isEmpty():
-        group = F.coalesce("component_id", "id") if components else F.col("id")
-        now = open_rows.join(components, "id", "left") if components else open_rows
-        now = now.select("key", "id", "near", group.alias("group"))
-        place = F.struct("near", "id")
-        buckets = now.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.max(place).alias("centre")
-        )
-        chance = (F.xxhash64("id").cast("double") / 2.0**64 + 0.5) * F.col("n") < (pivots if tried else 0)
-        now = stored(
-            now.join(buckets.filter("low <> high"), "key").select(
-                "key", "id", "near", "group", (chance | (place == F.col("centre")) | (F.col("n") <= pivots)).alias("pivot")
-            )
-        )
-        other = now.filter("pivot").select("key", F.col("id").alias("p"), F.col("group").alias("p_group"))
-        pairs = now.join(other, "key").filter("group <> p_group").select(F.greatest("id", "p").alias("a"), F.least("id", "p").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
-        likely = pairs.join(_of(sketches, "a"), "a").join(_of(sketches, "b"), "b").mapInArrow(_likely(least), "a long, b long")
-        both = F.size(F.array_intersect("runs_a", "runs_b"))
-        found = stored(
-            likely.join(_of(full, "a"), "a")
-            .join(_of(full, "b"), "b")
-            .filter(100 * both >= percent * (F.size("runs_a") + F.size("runs_b") - both))
-            .select("a", "b")
-        )
-        tried = tried.unionByName(pairs) if tried else pairs
-        if not found.isEmpty():
-            links = links.unionByName(found) if links else found
-            components = connected_components(links)
-        open_rows = now.filter("NOT pivot").select("key", "id", "near")
-        pivots *= 16
-
-    classes = classes.select("digest", "id")
-    if components:
-        classes = classes.join(components, "id", "left").select("digest", F.coalesce("component_id", "id").alias("id"))
+    likely = pairs.join(_of(sketches, "a"), "a").join(_of(sketches, "b"), "b").mapInArrow(_likely(least), "a long, b long")
+    links = stored(_linking(likely, full, percent))
+    components = connected_components(links)
+
+    grouped = large.join(components, "id", "left").select("centre", "id", F.coalesce("component_id", "id").alias("group"))
+    mixed_groups = grouped.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    direct, pairs = _around_centres(grouped.join(mixed_groups.select("centre"), "centre"), full, percent)
+    further = stored(direct.unionByName(_linking(pairs, full, percent)).join(links, ["a", "b"], "left_anti"))
+    if not further.isEmpty():
+        components = connected_components(links.unionByName(further))
+
+    classes = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component_id", "id").alias("id"))
     return rows.join(classes, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
