@@ -285,6 +285,29 @@ def gaussian_density(df: DataFrame, value_col: str, group_col: str, points: int
     )
 
 
+def grid_counts(points: DataFrame, plot: list[str], group: str, cells: int = 100) -> DataFrame:
+    """Counts of ``points`` (``x``, ``y``: double) on a grid of ``cells`` by ``cells`` per plot, shared by its groups.
+
+    A grid spans all points of its plot.  A point without one of the values is left out; the largest
+    value falls in the last cell, and a measure with one value has cell 0 only.
+    """
+    points = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    spans = points.groupBy(*plot).agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("x", "y") for f in (F.min, F.max)])
+
+    def cell(c: str) -> Column:
+        width = F.col(f"{c}_max") - F.col(f"{c}_min")
+        place = F.floor(F.lit(float(cells)) * (F.col(c) - F.col(f"{c}_min")) / F.nullif(width, F.lit(0.0)))
+        return F.coalesce(F.least(place, F.lit(cells - 1)), F.lit(0)).cast("int").alias(f"{c}_cell")
+
+    def start(c: str) -> Column:
+        width = F.col(f"{c}_max") - F.col(f"{c}_min")
+        return (F.col(f"{c}_min") + F.col(f"{c}_cell") * width / F.lit(float(cells))).alias(f"{c}_start")
+
+    placed = points.join(spans, plot).select(*plot, group, cell("x"), cell("y"))
+    counts = placed.groupBy(*plot, group, "x_cell", "y_cell").agg(F.count(F.lit(1)).alias("point_count"))
+    return counts.join(spans, plot).select(*plot, group, "x_cell", "y_cell", start("x"), start("y"), "point_count")
+
+
 def counts_over_domain(counts: DataFrame, key_col: str, count_col: str, domain: list[str], position_col: str) -> DataFrame:
     """Align counts to a fixed ordered list of keys; keys without a count get NULL."""
     spark = counts.sparkSession

@@ -15,6 +15,8 @@ vocabulary (one row per distinct term) with itself, never the occurrences.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,29 +35,34 @@ def words(text: Column | str, stop_words: list[str] | None = None) -> Column:
     return without_words(whitespace_tokens(text), STOP_WORDS if stop_words is None else stop_words)
 
 
-def term_occurrences(word_lists: DataFrame, words_col: str, stop_words: list[str] | None = None) -> DataFrame:
-    """One row ``(term)`` per term occurrence in the word arrays of ``words_col``."""
+def term_occurrences(
+    word_lists: DataFrame, words_col: str, stop_words: list[str] | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """One row ``(*by, term)`` per term occurrence in the word arrays of ``words_col``."""
+    by = by or []
     stop = [w.lower() for w in (STOP_WORDS if stop_words is None else stop_words)]
     stop_array = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
-    one_word = word_lists.select(F.explode(words_col).alias("_word"))
-    terms = one_word.select(F.explode(word_terms("_word")).alias("term"))
+    one_word = word_lists.select(*by, F.explode(words_col).alias("_word"))
+    terms = one_word.select(*by, F.explode(word_terms("_word")).alias("term"))
     return terms.filter(
         (F.length("term") > 0) & ~F.col("term").rlike(r"\A\p{Nd}+\z") & ~F.array_contains(stop_array, F.col("term"))
     )
 
 
-def term_counts(occurrences: DataFrame) -> DataFrame:
-    """``(term, term_count)`` with plurals folded into a singular that also occurs."""
-    counts = occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
+def term_counts(occurrences: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``(*by, term, term_count)`` with plurals folded into a singular that also occurs in the same group."""
+    by = by or []
+    counts = occurrences.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("term_count"))
     singular = F.expr("substring(term, 1, length(term) - 1)")
     plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1)
-    vocab = counts.select(F.col("term").alias("_singular"))
+    vocab = counts.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("term").alias("_singular"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by], F.col("_candidate") == F.col("_singular"))
     folded = (
         counts.withColumn("_candidate", F.when(plural, singular))
-        .join(vocab, F.col("_candidate") == F.col("_singular"), "left")
-        .select(F.coalesce("_singular", "term").alias("term"), "term_count")
+        .join(vocab, same, "left")
+        .select(*by, F.coalesce("_singular", "term").alias("term"), "term_count")
     )
-    return folded.groupBy("term").agg(F.sum("term_count").cast("long").alias("term_count"))
+    return folded.groupBy(*by, "term").agg(F.sum("term_count").cast("long").alias("term_count"))
 
 
 def top_terms(counts: DataFrame, top: int = 200) -> DataFrame:
@@ -71,6 +78,14 @@ def top_terms(counts: DataFrame, top: int = 200) -> DataFrame:
     )
 
 
+def top_terms_per_group(counts: DataFrame, by: list[str], top: int = 200) -> DataFrame:
+    """The ``top`` most frequent terms of each group, ranked and weighted within the group."""
+    order = Window.partitionBy(*by).orderBy(F.col("term_count").desc(), F.col("term").asc())
+    ranked = counts.withColumn("term_rank", F.row_number().over(order)).filter(F.col("term_rank") <= top)
+    weight = F.col("term_count") / F.max("term_count").over(Window.partitionBy(*by))
+    return ranked.select(*by, "term", "term_count", weight.alias("weight"), "term_rank")
+
+
 # --------------------------------------------------------------------------- approximate counts
 
 

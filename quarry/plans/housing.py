@@ -16,7 +16,7 @@ key used to find duplicate sales:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import after_first, before_first, part_from_right
@@ -110,6 +110,24 @@ def vacancy_counts(housing: DataFrame) -> DataFrame:
     )
 
 
+def resale_gains(cleaned: DataFrame) -> DataFrame:
+    """Each sale of a parcel sold before, with the days and the price change since the sale before it."""
+    earlier = Window.partitionBy("parcel_id").orderBy("sale_date_converted", "unique_id")
+    before = F.lag(F.struct("unique_id", "sale_date_converted", "sale_price")).over(earlier)
+    change = F.col("sale_price") - F.col("_before.sale_price")
+    return cleaned.withColumn("_before", before).filter(F.col("_before").isNotNull()).select(
+        "unique_id",
+        "parcel_id",
+        F.col("_before.unique_id").alias("previous_unique_id"),
+        "sale_date_converted",
+        F.date_diff("sale_date_converted", "_before.sale_date_converted").alias("days_held"),
+        "sale_price",
+        F.col("_before.sale_price").alias("previous_price"),
+        change.alias("price_change"),
+        (change / F.nullif(F.col("_before.sale_price"), F.lit(0.0)) * 100).alias("change_percent"),
+    )
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -136,3 +154,7 @@ def run_list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancy_counts(_housing(spark, data_dir))
+
+
+def run_resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resale_gains(clean_property_sales(_housing(spark, data_dir))[0])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -116,6 +116,38 @@ def movie_null_profile(movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_column_audit(movies: DataFrame) -> DataFrame:
+    """Place, type and missing values of every column after each cleaning step, from two scans."""
+    changed = {c: truncate_to_long(c) for c in MONEY} | {"correct_year": release_year()}
+
+    def columns(step: str, table: DataFrame, among: Column) -> Column:
+        typed = changed if step in ("typed", "final") else {}
+        return F.array(*[
+            F.struct(
+                F.lit(step).alias("step"),
+                F.lit(k).cast("int").alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count_if(among & typed.get(f.name, F.col(f.name)).isNull()).alias("null_count"),
+            )
+            for k, f in enumerate(table.schema.fields, 1)
+        ])
+
+    raw, deduplicated, *later = cleaning_steps(movies)
+    complete = is_complete(movies)
+    counted = [columns(*deduplicated, F.lit(True)), *[columns(*step, complete) for step in later]]
+    first = movies.agg(columns(*raw, F.lit(True)).alias("_columns"))
+    return first.unionByName(deduplicated[1].agg(F.concat(*counted).alias("_columns"))).select(F.inline("_columns"))
+
+
+def is_complete(movies: DataFrame) -> Column:
+    """Whether a row has a value in every column."""
+    return ~reduce(lambda a, b: a | b, [
+        F.col(f"`{f.name}`").isNull() | (F.isnan(f"`{f.name}`") if f.dataType.typeName() in ("double", "float") else F.lit(False))
+        for f in movies.schema.fields
+    ])
+
+
 def movie_cleaning_audit(movies: DataFrame) -> DataFrame:
     """Rows and columns after each cleaning step, from two scans.
 
@@ -126,10 +158,7 @@ def movie_cleaning_audit(movies: DataFrame) -> DataFrame:
     steps = cleaning_steps(movies)
     widths = {step: len(df.columns) for step, df in steps}
     distinct_rows = movies.distinct()
-    complete = ~reduce(lambda a, b: a | b, [
-        F.col(f"`{f.name}`").isNull() | (F.isnan(f"`{f.name}`") if f.dataType.typeName() in ("double", "float") else F.lit(False))
-        for f in movies.schema.fields
-    ])
+    complete = is_complete(movies)
     # One subquery for both counts, so the distinct rows are aggregated once.
     both = distinct_rows.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_if(complete).alias("k"))).scalar()
     deduplicated, kept = both.getField("n"), both.getField("k")
@@ -189,3 +218,7 @@ def run_movie_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_movie_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_cleaning_audit(_movies(spark, data_dir))
+
+
+def run_movie_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_column_audit(_movies(spark, data_dir))

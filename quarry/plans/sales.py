@@ -16,6 +16,9 @@ aggregate, so the many header copies never gather in one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ from quarry.operators.ranking import competition_rank
 from quarry.sources.exports import read_export_files
 from quarry.sources.files import write_table
 from quarry.sources.tables import PURCHASE_ROWS
-from quarry.workspace import input_tag, workspace
+from quarry.workspace import cut_lineage, input_tag, workspace
 
 VALUE_COLUMNS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
 LINE_ORDER = ["source_file", "line_no"]
@@ -298,6 +301,29 @@ def product_triples(clean: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def product_rules(clean: DataFrame, min_orders: int = 2, min_share: float = 0.0001) -> DataFrame:
+    """How much likelier each product of a bundle is in orders that hold the bundle's other products.
+
+    A bundle is any set of products that at least ``min_orders`` orders and a share of ``min_share`` of all orders
+    hold.  Bundles are mined by parallel FP-growth, which never lists the combinations of an order.
+    """
+    lines = clean.filter(F.col("order_id").isNotNull() & F.col("product").isNotNull())
+    orders = cut_lineage(lines.groupBy("order_id").agg(F.collect_set("product").alias("items")).select("items"))
+    n = orders.count()
+    least = max(min_orders, math.ceil(n * min_share))
+    # Half an order less keeps rounding from asking for one order more.
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n, 1)), minConfidence=0.0).fit(orders)
+    count = F.round(F.col("support") * n).cast("long")
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        count.alias("order_count"),
+        (count / F.lit(float(n))).alias("support"),
+        "confidence",
+        "lift",
+    )
+
+
 def product_pairs_canonical(clean: DataFrame) -> DataFrame:
     return unordered_pair_counts(multi_line_orders(clean), "order_id", "product").select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "basket_count"
@@ -383,3 +409,7 @@ def run_product_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_pairs_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_pairs_canonical(_clean(spark, data_dir))
+
+
+def run_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_rules(_clean(spark, data_dir))

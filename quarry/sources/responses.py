@@ -38,6 +38,11 @@ VIDEO_ITEMS = (
 )
 COMMENT_ITEMS = "array<struct<snippet:struct<topLevelComment:struct<snippet:struct<textOriginal:string>>>>>"
 
+THREAD_ITEMS = (
+    "array<struct<id:string,snippet:struct<totalReplyCount:string,topLevelComment:struct<snippet:struct<"
+    "textOriginal:string,authorDisplayName:string,likeCount:string,publishedAt:string>>>>>"
+)
+
 VIDEO_COLUMNS = [
     "video_id", "fetched_at", "channel_id", "channel_title", "title", "description", "tags",
     "published_at", "view_count", "like_count", "favorite_count", "comment_count",
@@ -170,8 +175,13 @@ def _comment_pages(pages: DataFrame) -> DataFrame:
     return parsed(pages).withColumn("_error", F.try_variant_get(F.col("_v"), "$.error", "variant"))
 
 
-def comment_rejects(pages: DataFrame) -> DataFrame:
-    """Comment pages that failed: malformed bodies and error bodies with the error's reason."""
+def _good_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages with a valid body that isn't an error."""
+    return _comment_pages(pages).filter(F.col("_v").isNotNull() & F.col("_error").isNull())
+
+
+def comment_rejects(pages: DataFrame, table: str = "comment_pages") -> DataFrame:
+    """Pages of ``table`` that failed: malformed bodies and error bodies with the error's reason."""
     v = _comment_pages(pages)
     reason = F.coalesce(
         F.try_variant_get(F.col("_v"), "$.error.errors[0].reason", "string"),
@@ -179,7 +189,7 @@ def comment_rejects(pages: DataFrame) -> DataFrame:
         F.lit("error"),
     )
     return v.filter(F.col("_v").isNull() | F.col("_error").isNotNull()).select(
-        F.lit("comment_pages").alias("source_table"),
+        F.lit(table).alias("source_table"),
         *PAGE_KEY,
         F.when(F.col("_v").isNull(), F.lit("malformed")).otherwise(reason).alias("reason"),
     )
@@ -196,6 +206,47 @@ def flatten_comments(pages: DataFrame, limit: int = 10) -> DataFrame:
     return _latest(rows, ["video_id"], ["fetched_at"]).select("video_id", "comments")
 
 
+def channel_history(pages: DataFrame) -> DataFrame:
+    """One row per channel and fetch; of a channel's items with equal fetch times the one with the highest counts."""
+    rows = channel_rows(_good_pages(pages)).filter(F.col("channel_id").isNotNull()).drop("playlist_id")
+    latest = _latest(rows, ["channel_id", "fetched_at"], ["views", "subscribers", "total_videos", "channel_name"])
+    return latest.select("channel_id", "fetched_at", "channel_name", "subscribers", "views", "total_videos")
+
+
+def comment_threads(pages: DataFrame) -> DataFrame:
+    """Every top-level comment of every video, as last seen over all pages and fetches."""
+    items = _good_pages(pages).select(*PAGE_KEY, F.posexplode(_items(THREAD_ITEMS)).alias("place", "i"))
+    said = F.col("i.snippet.topLevelComment.snippet")
+    rows = items.filter(F.col("i.id").isNotNull()).select(
+        F.col("request_key").alias("video_id"),
+        F.col("i.id").alias("comment_id"),
+        said["authorDisplayName"].alias("author"),
+        said["textOriginal"].alias("comment"),
+        whole_number(said["likeCount"]).alias("like_count"),
+        whole_number(F.col("i.snippet.totalReplyCount")).alias("reply_count"),
+        utc_wall_clock(said["publishedAt"]).alias("published_at"),
+        "fetched_at", "page_no", "place",
+    )
+    seen = ["fetched_at", "page_no", "place"]
+    return _latest(rows, ["video_id", "comment_id"], seen).drop(*seen)
+
+
+def broken_paging(pages: DataFrame) -> DataFrame:
+    """Videos (``video_id``) with comments missing: a page before the last can't be read, or the last names a next one."""
+    v = _comment_pages(pages)
+    good = F.col("_v").isNotNull() & F.col("_error").isNull()
+    more = F.try_variant_get(F.col("_v"), "$.nextPageToken", "string").isNotNull()
+    per_page = v.groupBy("request_key", "page_no").agg(
+        F.max(good).alias("good"), F.max_by(more, F.when(good, F.col("fetched_at"))).alias("more")
+    )
+    return (
+        per_page.groupBy(F.col("request_key").alias("video_id"))
+        .agg(F.max("page_no").alias("last"), F.count_if("good").alias("n"), F.max_by(F.struct("good", "more"), "page_no").alias("end"))
+        .filter((F.col("n") - F.col("end.good").cast("int") < F.col("last")) | (F.col("end.good") & F.col("end.more")))
+        .select("video_id")
+    )
+
+
 def all_rejects(channel: DataFrame, playlist: DataFrame, video: DataFrame, comment: DataFrame) -> DataFrame:
     """Every rejected stored response, each once."""
     parts = [

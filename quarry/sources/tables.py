@@ -80,6 +80,8 @@ SCHEMAS: dict[str, StructType] = {
     "playlist_pages": RESPONSE_PAGES,
     "video_pages": RESPONSE_PAGES,
     "comment_pages": RESPONSE_PAGES,
+    "channel_history": RESPONSE_PAGES,
+    "comment_thread_pages": RESPONSE_PAGES,
 }
 
 
