@@ -183,49 +183,44 @@ def shared_bins(df: DataFrame, value_col: str, width: float, group_col: str) ->
     )
 
 
+def _value_counts(df: DataFrame, value_col: str, group_col: str) -> DataFrame:
+    """How often each group holds each value: ``_g``, ``_v`` (double) and ``_times``; missing values are left out."""
+    kept = df.filter(F.col(value_col).isNotNull())
+    return kept.groupBy(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_times")
+    )
+
+
+def _same_group() -> Column:
+    return F.col("_g").eqNullSafe(F.col("_group"))
+
+
 def quartiles(df: DataFrame, value_col: str, group_col: str) -> DataFrame:
-    """Exact quartiles (linear interpolation) and 1.5·IQR whiskers per group.
+    """Exact quartiles (linear interpolation) and 1.5·IQR whiskers per group; a NULL group is one too.
 
     Quantile p of n sorted values sits at h = (n − 1)p from 0 and interpolates
-    between the values at floor(h) and ceil(h).  Values are ranked within
-    their group by a range-partitioned sort (never one task per group), and
-    only the few ranked rows each group needs are joined back, so a group
-    holding a third of all rows is spread over many tasks.
+    between the values at floor(h) and ceil(h).  Equal values are counted
+    first and ranked as one row, so neither a group nor a value that
+    holds a third of all rows has to fit one task.
     """
-    v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull()).select(
-        F.col(group_col).alias("_g"), v.alias("_v")
-    )
-    ranked = ordered_positions(kept, ["_g"], [F.col("_v").asc()]).select("_g", "_v", (F.col("_position") - 1).alias("_i"))
-    stats = kept.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"))
-    probs = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])
-    wanted = stats.select("_g", "n", F.posexplode(probs).alias("_q", "_p")).select(
-        "_g", "_q", (F.col("_p") * (F.col("n") - 1)).alias("_h")
-    ).select("_g", "_q", "_h", F.floor("_h").alias("_lo_i"), F.ceil("_h").alias("_hi_i"))
-    idx = wanted.select("_g", F.explode(F.array_distinct(F.array("_lo_i", "_hi_i"))).alias("_i"))
-    picked = ranked.join(idx.distinct(), ["_g", "_i"], "left_semi")
-    lo = picked.select("_g", F.col("_i").alias("_lo_i"), F.col("_v").alias("_lo_v"))
-    hi = picked.select("_g", F.col("_i").alias("_hi_i"), F.col("_v").alias("_hi_v"))
-    value = (
-        wanted.join(lo, ["_g", "_lo_i"]).join(hi, ["_g", "_hi_i"])
-        .select("_g", "_q", (F.col("_lo_v") + (F.col("_h") - F.col("_lo_i")) * (F.col("_hi_v") - F.col("_lo_v"))).alias("_x"))
-    )
-    q = value.groupBy("_g").agg(
-        F.max(F.when(F.col("_q") == 0, F.col("_x"))).alias("q1"),
-        F.max(F.when(F.col("_q") == 1, F.col("_x"))).alias("median"),
-        F.max(F.when(F.col("_q") == 2, F.col("_x"))).alias("q3"),
+    ranked = ordered_positions(_value_counts(df, value_col, group_col), ["_g"], [F.col("_v").asc()], weight_col="_times")
+    sizes = ranked.groupBy(F.col("_g").alias("_group")).agg(
+        F.sum("_times").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")
     )
-    fences = q.select(
-        "_g",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    whiskers = kept.join(fences, "_g").groupBy("_g").agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
-        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
+
+    def quantile(p: float) -> Column:
+        h = F.lit(p) * (F.col("n") - 1)
+        low, high = (F.max(F.when(F.col("_weight_before") <= place, F.col("_v"))) for place in (F.floor(h), F.ceil(h)))
+        return low + (h - F.floor(h)) * (high - low)
+
+    found = ranked.join(sizes, _same_group()).groupBy("_group", "n", "min", "max").agg(
+        quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
     )
-    return stats.join(q, "_g").join(whiskers, "_g").select(
-        F.col("_g").alias(group_col), "n", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high"
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    columns = ["n", "min", "q1", "median", "q3", "max"]
+    return ranked.join(found, _same_group()).groupBy(F.col("_group").alias(group_col), *columns).agg(
+        F.min(F.when(F.col("_v") >= F.col("q1") - reach, F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(F.col("_v") <= F.col("q3") + reach, F.col("_v"))).alias("whisker_high"),
     )
 
 
@@ -233,10 +228,9 @@ def approx_quartiles(df: DataFrame, value_col: str, group_col: str, accuracy: in
     """Quartiles from Spark's mergeable quantile sketch: rank error at most ``1/accuracy`` of n.
 
     Memory per group is bounded by the sketch size, not the group size.
-    Rows with a NULL group are left out, as in :func:`quartiles`.
     """
     v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
+    kept = df.filter(F.col(value_col).isNotNull())
     qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
     return kept.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), qs.alias("_q"), F.max(v).alias("max")
@@ -247,41 +241,31 @@ def approx_quartiles(df: DataFrame, value_col: str, group_col: str, accuracy: in
 
 
 def gaussian_density(df: DataFrame, value_col: str, group_col: str, points: int = 100) -> DataFrame:
-    """Gaussian kernel density per group on ``points`` evenly spaced values.
+    """Gaussian kernel density per group on ``points`` evenly spaced values; a NULL group is one too.
 
     Bandwidth ``h = s·n^(-1/5)`` (sample standard deviation s); the grid
     spans ``[min − 2h, max + 2h]``.  Groups with n < 2 or no spread are
-    omitted.  Each value is joined to its group's grid (``points`` rows per
-    value) and the kernel terms are summed per grid point, so work is split
-    across tasks by value rather than gathered per group.
+    omitted.  Each distinct value is joined to its group's grid (``points`` rows per
+    value) and the kernel terms, weighted by how often the value occurs, are summed per grid
+    point, so work is split across tasks by value rather than gathered per group.
     """
     v = F.col(value_col).cast("double")
-    kept = df.filter(F.col(value_col).isNotNull() & F.col(group_col).isNotNull()).select(
-        F.col(group_col).alias("_g"), v.alias("_v")
-    )
-    params = kept.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    params = df.filter(F.col(value_col).isNotNull()).groupBy(F.col(group_col).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
     ).filter((F.col("_n") >= 2) & (F.col("_s") > 0))
-    params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    steps = float(max(points - 1, 1))
-    grid = params.select(
-        F.col("_g").alias("_gg"), "_n", "_h",
-        F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_k"),
-        "_lo", "_hi",
-    ).withColumn(
-        "view_value",
-        (F.col("_lo") - 2 * F.col("_h")) + F.col("point_index") * ((F.col("_hi") + 2 * F.col("_h")) - (F.col("_lo") - 2 * F.col("_h"))) / F.lit(steps),
-    )
-    terms = kept.join(grid, kept["_g"] == grid["_gg"]).select(
-        "_gg", "point_index", "view_value", "_n", "_h",
-        F.exp(-0.5 * F.pow((F.col("view_value") - F.col("_v")) / F.col("_h"), 2)).alias("_phi"),
-    )
-    norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    return terms.groupBy("_gg", "point_index", "view_value", "_n", "_h").agg(F.sum("_phi").alias("_sum")).select(
-        F.col("_gg").alias(group_col),
-        F.col("point_index").cast("int").alias("point_index"),
+    h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    low, high = F.col("_lo") - 2 * F.col("_h"), F.col("_hi") + 2 * F.col("_h")
+    grid = params.withColumn("_h", h).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index")
+    ).select("_group", "_n", "_h", "point_index", (low + F.col("point_index") * (high - low) / F.lit(float(max(points - 1, 1)))).alias("view_value"))
+    kernel = F.exp(-0.5 * F.pow((F.col("view_value") - F.col("_v")) / F.col("_h"), 2))
+    terms = _value_counts(df, value_col, group_col).join(grid, _same_group())
+    summed = terms.groupBy("_group", "point_index", "view_value", "_n", "_h").agg(F.sum(F.col("_times") * kernel).alias("_sum"))
+    return summed.select(
+        F.col("_group").alias(group_col),
+        "point_index",
         "view_value",
-        (norm * F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"),
+        (F.lit(1.0 / math.sqrt(2 * math.pi)) * F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"),
     )
 
 

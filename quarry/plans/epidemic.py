@@ -83,22 +83,13 @@ def countries(df: DataFrame) -> DataFrame:
 
 
 def count_quarantine(df: DataFrame, table: str, count_cols: list[str]) -> DataFrame:
-    """Rows whose text counts do not parse: one row per bad value, naming column and raw text."""
-    bad = [
-        df.filter(is_bad_whole_number(c)).select(
-            F.lit(table).alias("table_name"),
-            "iso_code",
-            "location",
-            "date",
-            F.lit(c).alias("column_name"),
-            F.col(c).alias("raw_text"),
-        )
+    """Text counts that do not parse, all columns checked in one pass: one row per bad value, naming column and raw text."""
+    checked = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text"), is_bad_whole_number(c).alias("_bad"))
         for c in count_cols
-    ]
-    out = bad[0]
-    for part in bad[1:]:
-        out = out.unionByName(part)
-    return out
+    ])
+    bad = F.inline(F.filter(checked, lambda value: value["_bad"]))
+    return df.select(F.lit(table).alias("table_name"), "iso_code", "location", "date", bad).drop("_bad")
 
 
 # --------------------------------------------------------------------------- mortality

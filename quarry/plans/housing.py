@@ -24,7 +24,7 @@ from quarry.operators.cleaning import fill_from_siblings, keep_lowest_per_key, r
 from quarry.operators.ranking import number_within_groups
 from quarry.sources import read_table
 from quarry.sources.files import write_table
-from quarry.workspace import input_tag, workspace
+from quarry.workspace import cut_lineage, input_tag, workspace
 
 VACANCY_CODES = {"Y": "Yes", "N": "No"}
 SALE_KEY = ["parcel_id", "property_address", "sale_date", "sale_price", "legal_reference"]
@@ -48,9 +48,12 @@ def split_addresses(df: DataFrame) -> DataFrame:
 
 
 def clean_property_sales(housing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cleaned sales table and a one-row report of rows filled and duplicates removed."""
+    """The cleaned sales table and a one-row report of rows filled and duplicates removed.
+
+    The filled sales are stored once; the duplicate search and the report read them from there.
+    """
     dated = housing.withColumn("sale_date_converted", F.to_date("sale_date"))
-    filled = filled_addresses(dated)
+    filled = cut_lineage(filled_addresses(dated))
     shaped = split_addresses(filled).withColumn("sold_as_vacant", recode("sold_as_vacant", VACANCY_CODES))
     kept = keep_lowest_per_key(shaped, SALE_KEY, "unique_id")
     columns = [c for c in housing.columns if c not in DROPPED] + [

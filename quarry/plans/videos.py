@@ -171,7 +171,7 @@ def view_outliers(features: DataFrame) -> DataFrame:
     side = F.when(v < F.col("_low"), F.lit("low")).when(v > F.col("_high"), F.lit("high"))
     return (
         features.filter(F.col("view_count").isNotNull())
-        .join(fences, F.col("channel_title") == F.col("_title"))
+        .join(fences, F.col("channel_title").eqNullSafe(F.col("_title")))
         .select("channel_title", "video_id", "title", "view_count", side.alias("side"))
         .filter(F.col("side").isNotNull())
     )

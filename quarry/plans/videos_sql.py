@@ -170,12 +170,12 @@ q AS (
   SELECT channel_title, count(*) AS n, CAST(min(view_count) AS DOUBLE) AS min,
          quantile_cont(view_count, 0.25) AS q1, quantile_cont(view_count, 0.5) AS median,
          quantile_cont(view_count, 0.75) AS q3, CAST(max(view_count) AS DOUBLE) AS max
-  FROM features WHERE view_count IS NOT NULL AND channel_title IS NOT NULL GROUP BY channel_title
+  FROM features WHERE view_count IS NOT NULL GROUP BY channel_title
 )
 SELECT q.*,
-       (SELECT CAST(min(view_count) AS DOUBLE) FROM features f WHERE f.channel_title = q.channel_title
+       (SELECT CAST(min(view_count) AS DOUBLE) FROM features f WHERE f.channel_title IS NOT DISTINCT FROM q.channel_title
           AND f.view_count >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
-       (SELECT CAST(max(view_count) AS DOUBLE) FROM features f WHERE f.channel_title = q.channel_title
+       (SELECT CAST(max(view_count) AS DOUBLE) FROM features f WHERE f.channel_title IS NOT DISTINCT FROM q.channel_title
           AND f.view_count <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
 FROM q
 """
@@ -184,7 +184,7 @@ VIEW_DENSITY = f"""{_ITEMS},
 params AS (
   SELECT channel_title, count(*) AS n, stddev_samp(view_count) AS s, min(view_count) AS lo, max(view_count) AS hi,
          stddev_samp(view_count) * pow(count(*), -0.2) AS h
-  FROM features WHERE view_count IS NOT NULL AND channel_title IS NOT NULL GROUP BY channel_title
+  FROM features WHERE view_count IS NOT NULL GROUP BY channel_title
   HAVING count(*) >= 2 AND stddev_samp(view_count) > 0
 ),
 grid AS (
@@ -193,7 +193,7 @@ grid AS (
 )
 SELECT g.channel_title, g.point_index, g.view_value,
        sum(exp(-0.5 * pow((g.view_value - f.view_count) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h) AS density
-FROM grid g JOIN features f ON f.channel_title = g.channel_title AND f.view_count IS NOT NULL
+FROM grid g JOIN features f ON f.channel_title IS NOT DISTINCT FROM g.channel_title AND f.view_count IS NOT NULL
 GROUP BY g.channel_title, g.point_index, g.view_value, g.n, g.h
 """
 
@@ -272,10 +272,10 @@ FROM features WHERE published_at IS NOT NULL GROUP BY channel_title, published_d
 VIEW_OUTLIERS = f"""{_ITEMS},
 q AS (
   SELECT channel_title, quantile_cont(view_count, 0.25) AS q1, quantile_cont(view_count, 0.75) AS q3
-  FROM features WHERE view_count IS NOT NULL AND channel_title IS NOT NULL GROUP BY channel_title
+  FROM features WHERE view_count IS NOT NULL GROUP BY channel_title
 )
 SELECT f.channel_title, f.video_id, f.title, f.view_count,
        CASE WHEN f.view_count < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side
-FROM features f JOIN q ON f.channel_title = q.channel_title
+FROM features f JOIN q ON f.channel_title IS NOT DISTINCT FROM q.channel_title
 WHERE f.view_count < q.q1 - 1.5 * (q.q3 - q.q1) OR f.view_count > q.q3 + 1.5 * (q.q3 - q.q1)
 """
