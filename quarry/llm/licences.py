@@ -1,9 +1,10 @@
 """Licence scans of whole texts with a positional index of rare licence words.
 
-The corpus tells how rare each licence word is.  Of the licence words in a
-document the rarest are looked up in an index of the notices' words and their
-positions.  Hits that agree on where a notice would start make a candidate,
-which counts if the notice's key phrase stands there word for word.  Plain
+The corpus tells how rare each licence word is.  Every place of the rarest words
+of each notice's key phrase is looked up in an index of the notices' words and
+their positions.  Places that agree on where a notice would start make a candidate,
+which counts if the key phrase stands there word for word, so no standing
+key phrase is missed, however many notices a text holds.  Plain
 name phrases are found beside that, wherever their words follow each other.
 """
 
@@ -70,16 +71,12 @@ def _standing(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """The notices' words with their positions, rarest words first."""
+    """The notices' words and the positions of their key phrases."""
 
     def __init__(self, notices: list[Notice]):
         self.notices = [(n.label, _hashed(n.text), _hashed(n.key)) for n in notices]
         self.keys_at = [int(_standing(text, key)[0]) for _, text, key in self.notices]
         self.words = np.unique(np.concatenate([text for _, text, _ in self.notices]))
-        self.postings = [
-            np.array([(n, at) for n, (_, text, _) in enumerate(self.notices) for at in np.flatnonzero(text == w)])
-            for w in self.words
-        ]
 
     def numbered(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of licence words in a text, and each one's number in the index."""
@@ -87,26 +84,32 @@ class Index:
         at = np.flatnonzero(self.words[k] == words)
         return at, k[at]
 
-    def found(self, words: np.ndarray, at: np.ndarray, number: np.ndarray, rarity: np.ndarray, looked_up: int, votes: int) -> dict[str, float]:
+    def rarest(self, rarity: np.ndarray, votes: int) -> list[list[tuple[int, int]]]:
+        """For each notice the numbers and places of the ``votes`` rarest words of its key phrase, rarest first."""
+        found = []
+        for (_, _, key), first in zip(self.notices, self.keys_at, strict=True):
+            number = np.searchsorted(self.words, key)
+            places = np.argsort(-rarity[number], kind="stable")[:votes]
+            found.append([(int(number[p]), first + int(p)) for p in places])
+        return found
+
+    def found(self, words: np.ndarray, at: np.ndarray, number: np.ndarray, rarest: list[list[tuple[int, int]]]) -> dict[str, float]:
         """Labels of the notices in a text, with the share of the notice's words in their place."""
-        present = np.unique(number)
-        if len(present) < votes:
-            return {}
-        rarest = present[np.argsort(-rarity[present], kind="stable")[:looked_up]]
-        hits = []
-        for w in rarest:
-            own = at[number == w]
-            for n, place in self.postings[w]:
-                hits.append(np.stack([np.full(len(own), n), own - place], axis=1))
-        starts, agreeing = np.unique(np.concatenate(hits), axis=0, return_counts=True)
+        places = {w: at[number == w] for w in {w for looked_up in rarest for w, _ in looked_up}}
         labels: dict[str, float] = {}
-        for n, start in starts[agreeing >= votes]:
-            label, text, key = self.notices[n]
-            first = start + self.keys_at[n]
-            if first >= 0 and np.array_equal(words[first : first + len(key)], key):
-                own = words[max(0, start) : start + len(text)]
-                share = float(np.mean(own == text[max(0, -start) :][: len(own)])) * len(own) / len(text)
-                labels[label] = max(share, labels.get(label, 0.0))
+        for (label, text, key), key_at, looked_up in zip(self.notices, self.keys_at, rarest, strict=True):
+            starts = None
+            for w, place in looked_up:
+                own = places[w] - place
+                starts = own if starts is None else np.intersect1d(starts, own, assume_unique=True)
+                if not len(starts):
+                    break
+            for start in starts:
+                first = start + key_at
+                if first >= 0 and np.array_equal(words[first : first + len(key)], key):
+                    own = words[max(0, start) : start + len(text)]
+                    share = float(np.mean(own == text[max(0, -start) :][: len(own)])) * len(own) / len(text)
+                    labels[label] = max(share, labels.get(label, 0.0))
         return labels
 
 
@@ -143,7 +146,7 @@ RESULT = {
 
 
 def scan_licences(
-    docs: DataFrame, notices: list[Notice] = NOTICES, names: dict[str, str] = NAMES, looked_up: int = 8, votes: int = 3
+    docs: DataFrame, notices: list[Notice] = NOTICES, names: dict[str, str] = NAMES, votes: int = 3
 ) -> DataFrame:
     """What each row of ``docs`` says about licences.
 
@@ -151,19 +154,19 @@ def scan_licences(
     ``first_word`` and ``last_word`` (their smallest and largest start, or
     null), ``base_labels`` (of the phrases), ``labels`` (of phrases and notices) and ``score``:
     1 with a phrase, else the largest share of a notice found in place.
-    ``looked_up`` is how many of a document's rarest licence words are looked
-    up, ``votes`` how many must agree on a notice's start.  Null and empty texts have no
+    ``votes`` is how many of the rarest words of a notice's key phrase are looked up
+    and must agree on its start.  Null and empty texts have no
     words; repeated rows are scanned each; other columns play no part.
     """
     index = Index(notices)
     phrases = [(_hashed(name), label) for name, label in names.items()]
-    rarity = word_rarity(docs, index)
+    rarest = index.rarest(word_rarity(docs, index), votes)
 
     def scanned(words: np.ndarray, at: np.ndarray, number: np.ndarray) -> tuple:
         places = [(_standing(words, phrase), label) for phrase, label in phrases] if len(at) else []
         starts = np.concatenate([p for p, _ in places]) if places else np.zeros(0)
         base = {label for p, label in places if len(p)}
-        more = index.found(words, at, number, rarity, looked_up, votes)
+        more = index.found(words, at, number, rarest)
         score = 1.0 if base else max(more.values(), default=0.0)
         first, last = (int(starts.min()), int(starts.max())) if len(starts) else (None, None)
         return len(words), len(starts), first, last, ",".join(sorted(base)), ",".join(sorted(base | more.keys())), score

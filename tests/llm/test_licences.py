@@ -41,3 +41,14 @@ def test_notices_need_their_key_phrase(spark):
         assert found[i]["score"] == 1.0
     assert [found[i]["labels"] for i in (100, 101, 102)] == ["", "", ""]
     assert scan_licences(docs.limit(0)).collect() == []
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    # Made-up files: all notices in one text, and one notice among words that are rarer than its own.
+    every = " some words between. ".join(n.text for n in NOTICES)
+    mit = next(n for n in NOTICES if n.label == "mit")
+    mentioned = "unencumbered mozilla gnu apache attribution commons redistribution and binary "
+    rows = [(1, every), (2, mentioned + mit.text), *((i, mit.text) for i in range(3, 20))]
+    found = {r["doc_id"]: r["labels"].split(",") for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {n.label for n in NOTICES} <= set(found[1])
+    assert found[2] == ["mit"]
