@@ -163,7 +163,7 @@ def scan_licences(
     rarest = index.rarest(word_rarity(docs, index), votes)
 
     def scanned(words: np.ndarray, at: np.ndarray, number: np.ndarray) -> tuple:
-        places = [(_standing(words, phrase), label) for phrase, label in phrases] if len(at) else []
+        places = [(_standing(words, phrase), label) for phrase, label in phrases]
         starts = np.concatenate([p for p, _ in places]) if places else np.zeros(0)
         base = {label for p, label in places if len(p)}
         more = index.found(words, at, number, rarest)

@@ -52,3 +52,13 @@ def test_every_notice_of_a_text_is_found(spark):
     found = {r["doc_id"]: r["labels"].split(",") for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {n.label for n in NOTICES} <= set(found[1])
     assert found[2] == ["mit"]
+
+
+def test_names_are_found_without_any_other_licence_word(spark):
+    rows = [(1, "CC BY"), (2, "Foto: CC BY-SA"), (3, "Foto")]  # made-up captions
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in scan_licences(docs).collect()) == [
+        (1, 2, 1, 0, 0, "cc-by", "cc-by", 1.0),
+        (2, 4, 1, 1, 1, "cc-by", "cc-by", 1.0),
+        (3, 1, 0, None, None, "", "", 0.0),
+    ]
