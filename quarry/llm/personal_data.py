@@ -1,10 +1,11 @@
 """Personal data in whole texts: plain patterns first, then identifiers that stand in the same contexts.
 
 E-mail and IP addresses, card and phone numbers are the seeds.  The words in
-front of them are lexical patterns, and every identifier in front of which a
+front of them are lexical patterns, and everything with a digit in front of which a
 pattern stands is one of its instances.  Patterns and instances lend each
 other their confidence over a few rounds; trusted patterns then mark
-identifiers that no plain pattern describes.
+identifiers that no plain pattern describes, but not the ordinary numbers
+that stand behind many other words too.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9]{5,}+[A-Za-z0-9-]*+")
+_DIGIT = re.compile(r"[0-9]")
+#: Letters of scripts that put blanks between words; in others the words in front would be part of an identifier.
+_REST = re.compile(r"(?:[^\W_\u0E00-\U0010FFFF]++|[-./()\[\]]++|(?<=[0-9)\]])\x20(?=[(\[]?[0-9]))*+")
+_PARTNER = {"(": ")", ")": "(", "[": "]", "]": "["}
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 Span = tuple[int, int]
@@ -67,16 +71,45 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _unpaired(inside: str, bracket: str) -> bool:
+    """Whether the partner of ``bracket`` comes before another such bracket."""
+    partner = inside.find(_PARTNER[bracket])
+    return partner >= 0 and bracket not in inside[:partner]
+
+
+def identifiers(text: str, start: int, stop: int) -> Iterator[Span]:
+    """Everything with a digit between two places: letters, digits, ``-./``, brackets, and blanks between digits.
+
+    If letters come first, the part from the first digit on follows as a span of
+    its own: ``AB123`` is an identifier, but ``tel.123`` a word and a number.
+    """
+    while digit := _DIGIT.search(text, start, stop):
+        first, last = digit.start(), _REST.match(text, digit.start(), stop).end()
+        after = last
+        while first > start and (text[first - 1] in "-./()[]" or text[first - 1] < "\u0e00" and text[first - 1].isalnum()):
+            first -= 1
+        while text[first] in "-./()[]":
+            first += 1
+        while text[last - 1] in "-./()[]":
+            last -= 1
+        # an outer bracket belongs to the identifier if its partner stands inside
+        if text[max(start, first - 1) : first] in _PARTNER and _unpaired(text[first:last], text[first - 1]):
+            first -= 1
+        if text[last : min(after, last + 1)] in _PARTNER and _unpaired(text[first:last][::-1], text[last]):
+            last += 1
+        yield first, last
+        if text[first : digit.start()].strip("(["):
+            yield digit.start(), last
+        start = after
+
+
 def mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
-    """Every seed and every other longer number with the two words in front of it."""
+    """Every seed and everything else that holds a digit, with the two words in front of it."""
     spans = [(start, end, True) for start, _, end in base]
-    taken = iter([*base, (len(text) + 1, 0, len(text) + 1)])
-    start, _, end = next(taken)
-    for m in _NUMBER.finditer(text):
-        while end <= m.start():
-            start, _, end = next(taken)
-        if m.end() <= start:
-            spans.append((m.start(), m.end(), False))
+    free = 0
+    for start, _, end in [*base, (len(text), 0, len(text))]:
+        spans += [(*span, False) for span in identifiers(text, free, start)]
+        free = max(free, end)
     found = []
     for start, end, seed in spans:
         words = _LETTERS.findall(text[max(0, start - 40) : start].lower())[-2:]
@@ -106,27 +139,25 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, SPANS), pa.array(near, MENTIONS)], ["doc_id", "base", "mentions"])
 
 
-def trusted_patterns(mentioned: DataFrame, rounds: int = 2, confidence: float = 0.6, seeds: int = 3) -> DataFrame:
-    """Patterns whose instances are personal data with at least the given confidence.
+def trusted_instances(mentioned: DataFrame, rounds: int = 2, confidence: float = 0.6, seeds: int = 3, ordinary: float = 0.1) -> DataFrame:
+    """``pattern`` and ``instance`` of the identifiers that trusted patterns show to be personal data.
 
     ``mentioned`` holds ``pattern``, ``instance`` and ``seed``.  A seed is certain.  A pattern is worth
     the mean of its distinct instances, one unknown instance added; any other
-    instance is worth the mean of its patterns.  A trusted pattern also needs
-    ``seeds`` distinct seeds.
+    instance is worth the mean of its patterns.  A trusted pattern is worth at least ``confidence`` and has
+    ``seeds`` distinct seeds.  Instances worth less than ``ordinary`` stand nearly always
+    behind other words, as small numbers and years do, and don't count.
     """
     edges = stored(mentioned.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")))
     scored = edges.withColumn("worth", F.col("seed"))
-    for again in range(rounds + 1):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("worth") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds")
+    for _ in range(rounds + 1):
+        patterns = stored(
+            scored.groupBy("pattern").agg((F.sum("worth") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds"))
         )
-        if again < rounds:
-            patterns = stored(patterns)
-            instances = edges.join(patterns, "pattern").groupBy("instance").agg(
-                F.greatest(F.max("seed"), F.avg("trust")).alias("worth")
-            )
-            scored = edges.join(instances, "instance")
-    return patterns.filter((F.col("trust") >= confidence) & (F.col("seeds") >= seeds)).select("pattern")
+        instances = edges.join(patterns, "pattern").groupBy("instance").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("worth"))
+        scored = edges.join(instances, "instance")
+    trusted = patterns.filter((F.col("trust") >= confidence) & (F.col("seeds") >= seeds)).select("pattern")
+    return scored.filter(F.col("worth") >= ordinary).join(trusted, "pattern").select("pattern", "instance")
 
 
 def _listed(spans: Column) -> Column:
@@ -137,7 +168,7 @@ def _listed(spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, **trust) -> DataFrame:
-    """Where each row of ``docs`` holds personal data; ``trust`` goes to :func:`trusted_patterns`.
+    """Where each row of ``docs`` holds personal data; ``trust`` goes to :func:`trusted_instances`.
 
     Returns ``doc_id``, the numbers of base spans ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone``, and ``base`` and ``spans``: lists of
@@ -150,7 +181,9 @@ def find_personal_data(docs: DataFrame, **trust) -> DataFrame:
     mentioned = found.select("row", F.inline("mentions"))
     more = (
         mentioned.filter(~F.col("seed"))
-        .join(trusted_patterns(mentioned, **trust), "pattern")
+        .join(trusted_instances(mentioned, **trust), ["pattern", "instance"])
+        .groupBy("row", "end")
+        .agg(F.min("start").alias("start"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more"))
     )

@@ -8,7 +8,7 @@ from conftest import data_root
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.llm.personal_data import KINDS, base_spans, find_personal_data
+from quarry.llm.personal_data import KINDS, base_spans, find_personal_data, identifiers
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -70,3 +70,21 @@ def test_contexts_find_unseen_identifiers(spark):
     found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()}
     assert found[100] == "id:16:26"
     assert found[101] == "" and found[0] == "phone:18:33"
+
+
+def test_contexts_find_identifiers_of_any_form(spark):
+    # Made-up sentences and numbers; 5 is an ordinary number that stands behind many words.
+    unseen = ["123-45-6789", "555-010-1234", "AB123456", "(555) 010 1234", "12/34.5"]
+    rows = [(i, f"Please call me at +1 555 010 {1000 + i} soon") for i in range(40)]
+    rows += [(100 + i, f"Then call me at {n}, soon") for i, n in enumerate(unseen)]
+    rows += [(200, "Then call me at 5 or so"), *((201 + i, f"They sold {'abcdefghijklmnopqrst'[i]} 5 times") for i in range(20))]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[100 + i] for i in range(len(unseen))] == [f"id:16:{16 + len(n)}" for n in unseen]
+    assert {found[i] for i in range(200, 221)} == {""}
+
+
+def test_identifiers_reach_from_word_to_word():
+    text = "(see 55) at (555) 010-1234) tel.5550107 [AB]-34/5. a_b12"  # made-up numbers
+    assert [text[a:b] for a, b in identifiers(text, 0, len(text))] == [
+        "55", "(555) 010-1234", "tel.5550107", "5550107", "[AB]-34/5", "34/5", "b12", "12",
+    ]
