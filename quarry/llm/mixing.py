@@ -120,13 +120,13 @@ def word_count(text: Column) -> Column:
 
 
 def _placed(sizes: DataFrame) -> DataFrame:
-    """``sizes`` (``number``, ``doc_id``, ``size``) with ``at``, where a document's words start among its source's.
+    """``sizes`` (``row``, ``number``, ``doc_id``, ``text_hash``, ``size``) with ``at``, where a document's words start among its source's.
 
-    Running sums are taken inside 1024 buckets of a source and then over the buckets, so a large source is split.
+    Documents without an id are ordered by their text.  Running sums are taken inside 1024 buckets of a source and then over the buckets, so a large source is split.
     """
-    order = F.xxhash64("doc_id")
+    order = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id"))
     rows = sizes.withColumn("bucket", F.shiftright(order, 54))
-    before = Window.partitionBy("number", "bucket").orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("number", "bucket").orderBy(order, "doc_id", "text_hash", "row").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("number", "bucket").agg(F.sum("size").alias("words"))
     totals = totals.select("number", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))
@@ -134,45 +134,62 @@ def _placed(sizes: DataFrame) -> DataFrame:
     return inside.join(totals, ["number", "bucket"]).withColumn("at", F.col("ahead") + F.col("inside")).drop("bucket", "ahead", "inside")
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = 1024, shard: int = 1024) -> tuple[DataFrame, DataFrame]:
-    """Plan a mix of as many words as ``docs`` has, its sources at the given weights.
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each ``row``, its ``size`` in words and a hash of its text."""
+    hashed = F.xxhash64("text").alias("text_hash")
+    return docs.select("row", "doc_id", "source", word_count(F.col("text")).alias("size"), hashed)
 
-    Returns two tables.  The first has for each ``doc_id`` its ``size`` in words, ``source_size`` and ``target``.
-    The second is the mix: ``shard``, ``slot``, ``doc_id``, ``first_word`` and ``n_words``, each row a stretch of a
-    document's words (numbered from 0).  A source's stretches add up to its target, rounded.
-    ``block`` is the length of a block in words, ``shard`` the mean number of blocks in an output shard.
-    The same documents give the same mix.  A null or empty text has no words.  Rows that repeat an id, or have none,
-    count as one document, the longest; other columns play no part.
-    """
-    longest = F.max(F.struct("size", "source"))
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).groupBy("doc_id").agg(longest.alias("d"))
-    sizes = stored(sizes.select("doc_id", "d.*"))
+
+def _planned(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = 1024, shard: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """The two tables of :func:`mix` for measured documents, each a ``row`` of its own."""
     sources = source_targets(sizes, weights)
-    known = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "number", "source_size", "target")
-    known = stored(known)
+    known = stored(sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop("source", "weight"))
     covered = F.sequence(F.floor(F.col("at") / block), F.floor((F.col("at") + F.col("size") - 1) / block))
-    parts = _placed(known.filter("size > 0").select("number", "doc_id", "size")).select("*", F.explode(covered).alias("block"))
+    parts = _placed(known.filter("size > 0").select("row", "number", "doc_id", "text_hash", "size")).select("*", F.explode(covered).alias("block"))
     start = F.greatest("at", F.col("block") * block)
     end = F.least(F.col("at") + F.col("size"), F.col("block") * block + F.col("words"))
     drawn = parts.join(draw_blocks(sources, block, shard), ["number", "block"]).select(
-        "shard", "slot", "doc_id", (start - F.col("at")).alias("first_word"), (end - start).alias("n_words")
+        "shard", "slot", "row", "doc_id", (start - F.col("at")).alias("first_word"), (end - start).alias("n_words")
     )
-    return known.select("doc_id", "size", "source_size", "target"), drawn.filter("n_words > 0")
+    return known.select("row", "doc_id", "size", "source_size", "target"), drawn.filter("n_words > 0")
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = 1024, shard: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """Plan a mix of as many words as ``docs`` has, its sources at the given weights.
+
+    Returns two tables.  The first has for each document its ``row``, ``doc_id``, ``size`` in words, ``source_size`` and ``target``.
+    The second is the mix: ``shard``, ``slot``, ``row``, ``doc_id``, ``first_word`` and ``n_words``, each row a stretch of a
+    document's words (numbered from 0).  ``row`` is a number that joins the two, also for documents without an id.
+    A source's stretches add up to its target, rounded.
+    ``block`` is the length of a block in words, ``shard`` the mean number of blocks in an output shard.
+    The same documents give the same mix.  A null or empty text has no words.  Rows that repeat an id
+    count as one document, the longest; each row without an id is a document; other columns play no part.
+    """
+    rows = _measured(docs.withColumn("row", F.monotonically_increasing_id()))
+    rows = rows.withColumn("own", F.when(F.col("doc_id").isNull(), F.col("row")))
+    longest = F.max(F.struct("size", "source", "text_hash", "row"))
+    return _planned(stored(rows.groupBy("doc_id", "own").agg(longest.alias("d")).select("doc_id", "d.*")), weights, block, shard)
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
-    """The mix as documents: every stretch is a row with the columns of ``docs`` and its own ``text`` and ``n_chars``."""
-    _, drawn = mix(docs, **how)
-    wanted = drawn.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot", "first_word", "n_words"))).alias("_drawn"))
-    words = with_computed_once(docs.join(wanted, "doc_id"), {"_words": F.regexp_extract_all("text", F.lit(_WORD + r"[\x20\x09-\x0D]*"), F.lit(0))})
+    """The mix as documents: every stretch is a row with the columns of ``docs`` and its own ``text`` and ``n_chars``.
+
+    Each row of ``docs`` is a document of its own, also if it repeats an id or has none.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    _, drawn = _planned(stored(_measured(rows.select(F.col("_row").alias("row"), "doc_id", "source", "text"))), **how)
+    wanted = drawn.groupBy(F.col("row").alias("_row")).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "slot", "first_word", "n_words"))).alias("_drawn")
+    )
+    words = with_computed_once(rows.join(wanted, "_row"), {"_words": F.regexp_extract_all("text", F.lit(_WORD + r"[\x20\x09-\x0D]*"), F.lit(0))})
     part = lambda d: F.array_join(F.slice("_words", (d["first_word"] + 1).cast("int"), d["n_words"].cast("int")), "")
-    rows = words.withColumn("_text", F.explode(F.transform("_drawn", part)))
+    parts = words.withColumn("_text", F.explode(F.transform("_drawn", part)))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return rows.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    return parts.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
 def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents and report how many words of each the mix takes."""
     sizes, drawn = mix(documents(spark, data_dir))
-    taken = drawn.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    taken = drawn.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).drop("row")

@@ -61,6 +61,17 @@ def test_mixed_texts_hold_the_drawn_words(spark):
     assert mixed_documents(docs.limit(0)).collect() == []
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    # Made-up documents of one source: the mix takes each of their words once.
+    rows = [(None, f"nameless{i} text", "x") for i in range(20)] + [(1, "first text", "x"), (1, "second text", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = Counter(w for r in mixed_documents(docs, block=4, shard=2).collect() for w in r["text"].split())
+    assert words == Counter(w for _, text, _ in rows for w in text.split())
+    sizes, drawn = mix(docs, block=4, shard=2)
+    assert sizes.filter("doc_id IS NULL").count() == 20
+    assert drawn.filter("doc_id IS NULL").groupBy("row").sum("n_words").count() == 20
+
+
 def test_permutation_takes_every_place_once():
     for size in (1, 2, 5, 64, 1000):
         assert sorted(permuted(np.arange(size), size, 3).tolist()) == list(range(size))
