@@ -1,7 +1,7 @@
 """Token counts of whole texts under a SentencePiece BPE model.
 
 A text is split only where no token can cross, before a blank that follows
-another character, so the counts of its segments add up to the count of the
+another character than a blank or the model's own mark for one, so the counts of its segments add up to the count of the
 text.  Segments are encoded in batches of about equal size in bytes, each
 distinct one once; Spark gets back lengths only.
 """
@@ -23,7 +23,7 @@ BATCH = 1 << 20
 #: Segments remembered by a worker between batches, and the longest that is.
 KNOWN, SHORT = 400_000, 64
 
-_CUT = re.compile("(?<=[^ ]) ")
+_CUT = re.compile("(?<=[^ ▁]) ")
 
 
 def _parts(texts: Iterator[str | None]) -> Iterator[tuple[int, str]]:

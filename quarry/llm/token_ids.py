@@ -67,7 +67,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.spellings = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
-        self.joins: dict[bytes, bytes] = {}
+        self.joins: dict[tuple[bytes, bytes, bytes], bytes] = {}
         self.chunks: dict[bytes, Chunk] = {}
         one, two, both = self._whole([b"one", b"two", b"One TWO"])
         if both != one + two or self.decoded(both) != self.tokenizer.decode(self.listed(both), skip_special_tokens=False):
@@ -109,16 +109,17 @@ class ChunkEncoder:
         """
         if not word:
             return b""
-        window = b" ".join([w for w in (before, word, after) if w])
-        found = self.joins.get(window)
+        parts = (before, word, after)  # the same words can be parted in other ways elsewhere
+        found = self.joins.get(parts)
         if found is None:
+            window = b" ".join([w for w in parts if w])
             ids = self._whole([window])[0]
             head, tail = self._spelled([before] * bool(before)), self._spelled([after] * bool(after))
             if not (ids.startswith(head) and ids[len(head) :].endswith(tail)):
                 return None
             found = ids[len(head) : len(ids) - len(tail)]
             if len(self.joins) < WORDS // 8 and len(window) <= 3 * SHORT:
-                self.joins[window] = found
+                self.joins[parts] = found
         return found
 
     def _chunk(self, chunk: bytes) -> Chunk | None:

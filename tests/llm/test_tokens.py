@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import duckdb
 import pytest
@@ -36,6 +37,33 @@ def test_ids_and_decoded_text_equal_the_tokenizer():
         assert encoder.decoded(ids) == encoder.tokenizer.decode(want, skip_special_tokens=False), text[:80]
 
 
+def test_one_encoder_over_many_documents_in_two_orders():
+    """What an encoder remembers from one document must not change the ids of another."""
+    path = f"{data_root()}/sf0.1/documents.parquet"
+    texts = [t for (t,) in duckdb.sql(f"SELECT text FROM read_parquet('{path}') WHERE text IS NOT NULL ORDER BY doc_id").fetchall()]
+    encoder = ChunkEncoder(WORDS)
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    wrong = [k for k, t in enumerate(texts) if encoder.listed(encoder.ids(t.encode())) != want[k]]
+    again = ChunkEncoder(WORDS)
+    wrong += [k for k in reversed(range(len(texts))) if again.listed(again.ids(texts[k].encode())) != want[k]]
+    assert wrong == []
+
+
+def test_words_at_a_join_are_told_apart():
+    # Made-up texts: the first word of one window is the last of another.
+    encoder = ChunkEncoder(WORDS)
+    for parts in ((b"", b"good", b"morning"), (b"good", b"morning", b""), (b"good", b"morning", b"all"), (b"", b"good", b"morning")):
+        assert encoder._across(*parts) == encoder._whole([parts[1]])[0]
+
+
+def test_counts_of_texts_that_hold_the_blank_mark():
+    # Made-up texts of a few characters, the model's mark for a blank among them.
+    draw = random.Random(1)
+    made = ["".join(draw.choice("▁ ab\n.") for _ in range(draw.randint(0, 12))) for _ in range(20_000)]
+    counter = SegmentCounter(PIECES)
+    assert counter.counts(made) == [len(ids) for ids in counter.model.encode(made)]
+
+
 @pytest.mark.parametrize("batch", [1 << 20, 50])
 def test_counts_equal_the_model(monkeypatch, batch):
     monkeypatch.setattr("quarry.llm.token_counts.BATCH", batch)
