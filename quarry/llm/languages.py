@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import documents
+from quarry.llm.storage import documents, stored
 from quarry.llm.words import text_bytes
 
 WINDOW = 256
@@ -32,6 +32,7 @@ class Network(NamedTuple):
     tables: list[np.ndarray]  # width x 256 x filters
     weights: np.ndarray
     bias: np.ndarray
+    least: float = 0.0  # the smallest score among the texts it has learnt from
 
     def answers(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """For each width every filter's answer at every place: windows x places x filters."""
@@ -100,25 +101,36 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
     return net
 
 
-def learn_languages(labelled: DataFrame, texts: int = 400, languages: int = 200) -> Network | None:
-    """Train on about ``texts`` labelled texts of each of the ``languages`` most frequent ``lang`` values.
+def learn_languages(labelled: DataFrame, texts: int = 400, most: int = 100_000) -> Network | None:
+    """Train on about ``texts`` different labelled texts of each ``lang`` value.
 
     Of each text in the sample one window, from a place that depends on the text alone, goes to the driver.
-    None if no text is labelled.
+    With so many languages that this would exceed ``most`` texts, each gives fewer, but one at least.
+    Texts that repeat count once.  None if no text is labelled.
     """
-    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(languages).collect()}
-    if not counts:
+    key = F.xxhash64("text")
+    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", key.alias("key"))
+    counts = stored(known.select("lang", "key").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    languages = counts.count()
+    if not languages:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))])
-    draw = F.xxhash64("text").cast("double") / 2.0**64 + 0.5
+    each = max(1, min(texts, most // languages))
+    # Chance draws a few more or less than wanted, and could leave nothing of a small language, which gives all.
+    draw = F.col("key").cast("double") / 2.0**64 + 0.5
+    share = F.when(F.col("n") <= 4 * each + 40, 1.0).otherwise(each / F.col("n"))
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1)))
-    sample = known.filter(draw < share[F.col("lang")]).select("lang", F.substr("text", (start + 1).cast("int"), F.lit(WINDOW)).alias("text"))
-    rows = sorted(map(tuple, sample.collect()))
+    window = F.substr("text", (start + 1).cast("int"), F.lit(WINDOW))
+    drawn = known.join(counts, "lang").filter(draw < share).groupBy("lang", "key").agg(F.min(window).alias("text"))
+    order = Window.partitionBy("lang").orderBy("key")
+    rows = sorted(map(tuple, drawn.withColumn("k", F.row_number().over(order)).filter(F.col("k") <= each).select("lang", "text").collect()))
     names = sorted({lang for lang, _ in rows})
     windows, text = cut_windows(*text_bytes(pa.array([t for _, t in rows])))
     labels = np.array([names.index(lang) for lang, _ in rows])[text]
-    return train(windows, labels, names)
+    net = train(windows, labels, names)
+    scores = [net.shares(windows[k : k + 256]) for k in range(0, len(windows), 256)]
+    total = np.zeros((len(rows), len(names)))
+    np.add.at(total, text, np.concatenate(scores))
+    return net._replace(least=float((total.max(axis=1) / total.sum(axis=1)).min()))
 
 
 def language(text: Column, net: Network | None) -> Column:

@@ -148,7 +148,9 @@ def _planned(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int =
     parts = _placed(known.filter("size > 0").select("row", "number", "doc_id", "text_hash", "size")).select("*", F.explode(covered).alias("block"))
     start = F.greatest("at", F.col("block") * block)
     end = F.least(F.col("at") + F.col("size"), F.col("block") * block + F.col("words"))
-    drawn = parts.join(draw_blocks(sources, block, shard), ["number", "block"]).select(
+    # Written first: Spark can't tell from a source's row how many draws come of it, and would broadcast them all.
+    draws = stored(draw_blocks(sources, block, shard))
+    drawn = parts.join(draws, ["number", "block"]).select(
         "shard", "slot", "row", "doc_id", (start - F.col("at")).alias("first_word"), (end - start).alias("n_words")
     )
     return known.select("row", "doc_id", "size", "source_size", "target"), drawn.filter("n_words > 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_root
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -28,6 +29,15 @@ def test_stages_on_made_up_documents(spark):
     assert all(r["n_tokens"] > 0 for r in pipeline.encoded(spark, mixed, "").collect())
 
 
+def test_texts_without_letters_go_also_without_labels(spark):
+    # Made-up documents whose other columns bear names that a stage might use itself.
+    rows = [(1, "words", None, "s", 1, "f"), (2, "12 3", None, "s", 1, "f"), (3, None, None, "s", 1, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, found string").withColumn("doc", F.lit(1)).withColumn("place", F.lit(9))
+    assert [r["doc_id"] for r in pipeline.known_languages(spark, docs, "").collect()] == [1]
+    kept = pipeline.without_exact_copies(spark, pipeline.known_languages(spark, docs.withColumn("lang", F.lit("en")), ""), "")
+    assert kept.collect() == [(1, "words", "en", "s", 1, "f", 1, 9)]
+
+
 def test_whole_run_and_empty_tables(spark):
     assert pipeline.run(spark, f"{data_root()}/sf0.001").count() > 0
     docs = spark.createDataFrame([], KINDS)
