@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.exact_copies import mark_copies
-from quarry.llm.languages import UNKNOWN, language, learn_languages
+from quarry.llm.languages import language, learn_languages
 from quarry.llm.mixing import mixed_documents
 from quarry.llm.near_copies import group_near_copies
 from quarry.llm.storage import documents, stored
 from quarry.llm.token_ids import encode
 from quarry.operators.columns import with_computed_once
 
+#: A text is rejected below this part of the smallest score among the texts the network has learnt from.
+SURE = 0.9
+
 
 def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """``docs`` without those whose id is marked as not kept; a row without an id stays."""
@@ -26,22 +29,26 @@ def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without a language: null, empty or without a letter.  A missing ``lang`` is filled in.
+    """Reject documents without a language, and fill in a missing ``lang``.
 
-    The network learns from the documents that have a ``lang``; if none has, nothing can be judged and all stay.
+    Null and empty texts and those without a letter go, and texts that the network places far less
+    surely than any text it has learnt from.  It learns from the documents that have a ``lang``; if none has, the others stay.
     """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     net = learn_languages(docs)
     if net is None:
-        return docs
-    judged = with_computed_once(docs, {"_found": language(F.col("text"), net)["lang"]}).filter(F.col("_found") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+        return lettered
+    whole = lettered.select(F.struct(*docs.columns).alias("doc"))
+    judged = with_computed_once(whole, {"found": language(F.col("doc.text"), net)}).filter(F.col("found.score") >= SURE * net.least)
+    filled = {"lang": F.coalesce("doc.lang", "found.lang").alias("lang")}
+    return judged.select(*[filled.get(c, F.col("doc")[c].alias(c)) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text; a row that repeats another's id and text goes too."""
-    once = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    left = _without(docs, mark_copies(docs)).withColumn("_copy", F.row_number().over(once))
-    return left.filter("_copy = 1").select(*docs.columns)
+    left = _without(docs, mark_copies(docs)).select(F.struct(*docs.columns).alias("doc"))
+    once = Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.doc_id")
+    return left.withColumn("place", F.row_number().over(once)).filter("place = 1").select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
