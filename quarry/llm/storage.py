@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,3 +26,16 @@ def stored(df: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+
+
+def text_blocks(rows: DataFrame, size: int) -> Iterator[list[tuple]]:
+    """Rows of ``rows`` (an id and a text) for the driver, numbered through, in blocks of about ``size`` characters."""
+    held, chars = [], 0
+    for number, (name, text) in enumerate(rows.toLocalIterator()):
+        held.append((number, name, text))
+        chars += len(text or "") + 1
+        if chars >= size:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held

@@ -7,10 +7,12 @@ are ASCII, so working on bytes gives the same words as working on characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
@@ -77,6 +79,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def short_batches(batch: pa.RecordBatch, column: int, size: int = 8 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts have about ``size`` bytes; one longer text is a slice of its own."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        yield batch.slice(start, stop - start)
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and where each text's words start among them.
 
