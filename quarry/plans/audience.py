@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.sentiment import FAVOURABLE, HOSTILE, text_tones, toned_terms, word_links, word_tones
 from quarry.operators.stats import grid_counts
 from quarry.operators.terms import term_counts, term_occurrences, top_terms_per_group, words
 from quarry.plans.movies import clean_movies
@@ -59,6 +60,36 @@ def channel_terms(videos: DataFrame, comments: DataFrame, stop_words: list[str]
     return top_terms_per_group(term_counts(term_occurrences(lists, "words", stop_words, by), by), by, top)
 
 
+def comment_sentiment(videos: DataFrame, comments: DataFrame, least: float = 0.1) -> DataFrame:
+    """How favourable the comments on each channel are, one row per channel with comments (NULL: channel unknown).
+
+    A comment is favourable or hostile if its tone is at least ``least`` away from 0, else neutral.  Tones of
+    words are learnt from all comments (see :mod:`quarry.operators.sentiment`).  ``sentiment`` is the mean tone of
+    the channel's comments, from -1 to 1, neutral ones counted as 0.
+    """
+    key = ["video_id", "comment_id"]
+    texts = cut_lineage(comments.select(*key, toned_terms(F.col("comment")).alias("terms")))
+    tones = text_tones(texts, key, word_tones(word_links(texts), FAVOURABLE, HOSTILE))
+    tone = F.when(F.abs("tone") >= least, F.col("tone")).otherwise(0.0)
+    judged = texts.select(*key).join(tones, key, "left").groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(tone > 0).alias("up"), F.count_if(tone < 0).alias("down"), F.sum(tone).alias("tones")
+    )
+    title = F.max_by("channel_title", F.struct("fetched_at", "video_id")).alias("channel_title")
+    titles = videos.groupBy("channel_id").agg(title)
+    per_channel = judged.join(videos.select("video_id", "channel_id"), "video_id", "left").groupBy("channel_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "up", "down", "tones")]
+    )
+    named = per_channel.join(titles.withColumnRenamed("channel_id", "_id"), F.col("channel_id").eqNullSafe(F.col("_id")), "left")
+    return named.select(
+        "channel_id",
+        "channel_title",
+        F.col("n").alias("comment_count"),
+        F.col("up").alias("favourable_count"),
+        F.col("down").alias("hostile_count"),
+        (F.col("tones") / F.col("n")).alias("sentiment"),
+    )
+
+
 def scatter_grids(features: DataFrame, films: DataFrame, cells: int = 100) -> DataFrame:
     """Point counts per channel behind the plots of videos, and of films by budget and gross, on one grid a plot."""
 
@@ -102,6 +133,11 @@ def run_channel_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_terms(videos, R.flatten_comments(read_table(spark, data_dir, "comment_pages")))
 
 
+def run_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    videos = cut_lineage(latest_videos(read_table(spark, data_dir, "video_pages")).select("video_id", "fetched_at", "channel_id", "channel_title"))
+    return comment_sentiment(videos, R.comment_threads(read_table(spark, data_dir, "comment_thread_pages")))
+
+
 def run_scatter_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     features = cut_lineage(video_features(latest_videos(read_table(spark, data_dir, "video_pages"))))
     return scatter_grids(features, clean_movies(read_table(spark, data_dir, "movies")))
