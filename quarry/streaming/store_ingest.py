@@ -1,17 +1,15 @@
 """Incremental cleaning of monthly store export files as they arrive.
 
 The incoming folder holds one headed CSV export per store and month
-(``source_file=<name>/``).  A file stream picks up new files, a few per
-micro-batch; each batch is cleaned exactly as the batch job cleans the whole
-table (blank lines, repeats, header lines, casts) and appended to the
-cleaned table's batch log.
-
-Repeats across files: a line whose six raw values were already written from
-an earlier ``(source_file, line_no)`` is dropped before it is appended.
-Files may arrive in any order, so a later batch can also hold the *first*
-copy of a line written before; the reader therefore keeps the first copy per
-raw line over the whole log.  The stream keeps its progress in a checkpoint
-folder, and batch logs make replays overwrite rather than append, so a
+(``source_file=<name>/``).  Two streams follow each other.  The first picks up
+new files, a few per micro-batch, and stores their lines as they are.  The second reads
+these lines and keeps, in Spark's state store, where each distinct line was first seen by
+file and line number; whenever that changes, the line is cleaned exactly as the batch job cleans the whole
+table and appended to the cleaned table's batch log.
+
+Files may arrive in any order, so a line can be appended again with an earlier
+place; the reader takes the first.  No batch reads what earlier ones have written.  Both streams keep their progress in checkpoint
+folders, and lines that are stored twice when a batch is replayed change nothing, so a
 restart resumes without loss or repeats.
 """
 
@@ -20,37 +18,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.cleaning import drop_blank_rows, keep_first_copy
+from quarry.operators.cleaning import drop_blank_rows
 from quarry.plans.sales import HEADER, LINE_ORDER, VALUE_COLUMNS, typed_sales
-from quarry.sources.exports import export_lines, stream_export_files
+from quarry.sources.exports import read_export_files, stream_export_files
 from quarry.sources.tables import PURCHASE_ROWS
 from quarry.streaming.logs import append_batch, read_log, run_available
 
 RAW_LINE = "raw_line"
 
 
-def _first_lines(rows: DataFrame) -> DataFrame:
-    """Non-blank lines of ``rows``, each distinct raw line once (first by file and line number)."""
-    return keep_first_copy(drop_blank_rows(rows, VALUE_COLUMNS), VALUE_COLUMNS, LINE_ORDER)
-
-
 def _with_raw_line(lines: DataFrame) -> DataFrame:
     """Typed sales rows plus the raw six values as one struct, the key for repeats across files."""
     return typed_sales(lines.withColumn(RAW_LINE, F.struct(*VALUE_COLUMNS)), keep=[RAW_LINE])
 
 
-def clean_batch(rows: DataFrame, written: DataFrame) -> DataFrame:
-    """Cleaned lines of one batch that are not repeats of lines already ``written`` earlier in line order."""
-    first = _first_lines(rows).withColumn(RAW_LINE, F.struct(*VALUE_COLUMNS))
-    earlier = written.select(
-        F.col(RAW_LINE).alias("_w_line"), F.struct(*[F.col(c).alias(c) for c in LINE_ORDER]).alias("_w_pos")
-    )
-    pos = F.struct(*[F.col(c).alias(c) for c in LINE_ORDER])
-    fresh = first.join(
-        earlier, first[RAW_LINE].eqNullSafe(earlier["_w_line"]) & (earlier["_w_pos"] < pos), "left_anti"
-    )
-    headers_dropped = fresh.filter(~F.col("order_date").eqNullSafe(F.lit(HEADER["order_date"])))
-    return _with_raw_line(headers_dropped.drop(RAW_LINE))
+def first_places(lines: DataFrame) -> DataFrame:
+    """Every distinct line that is neither blank nor a header, with the first file and line number it was seen at."""
+    kept = drop_blank_rows(lines, VALUE_COLUMNS).filter(~F.col("order_date").eqNullSafe(F.lit(HEADER["order_date"])))
+    return kept.groupBy(*VALUE_COLUMNS).agg(F.min(F.struct(*LINE_ORDER)).alias("first")).select("first.*", *VALUE_COLUMNS)
 
 
 def ingested_schema(spark: SparkSession):
@@ -59,24 +44,31 @@ def ingested_schema(spark: SparkSession):
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The cleaned table: every raw line once, the first copy by file and line number."""
+    """The cleaned table: every raw line once, at its first place."""
     log = read_log(spark, table, ingested_schema(spark))
-    firsts = log.groupBy(RAW_LINE).agg(F.min(F.struct(*LINE_ORDER)).alias("_first")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in LINE_ORDER]
-    )
-    return log.join(firsts, LINE_ORDER, "left_semi").drop(RAW_LINE)
+    firsts = log.groupBy(RAW_LINE).agg(F.min_by(F.struct(*[c for c in log.columns if c != RAW_LINE]), F.struct(*LINE_ORDER)).alias("_first"))
+    return firsts.select("_first.*")
 
 
 def ingest_store_files(
     spark: SparkSession, incoming: str, table: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Process every file now present in ``incoming`` (resuming from ``checkpoint``); return the cleaned table."""
-    stream = stream_export_files(spark, incoming, files_per_batch)
+    """Process every file now present in ``incoming`` (resuming from ``checkpoint``); return the cleaned table.
+
+    The files' lines are stored in ``<table>_lines``.
+    """
+    lines = f"{table.rstrip('/')}_lines"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        names = [r["source_file"] for r in batch.distinct().collect()]  # files_per_batch of them at most
+        append_batch(read_export_files(spark, incoming, HEADER, names).select(*PURCHASE_ROWS.fieldNames()), lines, batch_id)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = export_lines(batch, HEADER).select(*PURCHASE_ROWS.fieldNames())
-        written = read_log(spark, table, ingested_schema(spark), before_batch=batch_id)
-        append_batch(clean_batch(rows, written), table, batch_id)
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        append_batch(_with_raw_line(batch), table, batch_id)
 
-    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    names = stream_export_files(spark, incoming, files_per_batch)
+    run_available(names.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/files"))
+    stored = spark.readStream.schema(PURCHASE_ROWS).parquet(lines)
+    changed = first_places(stored).writeStream.outputMode("update").foreachBatch(clean)
+    run_available(changed.option("checkpointLocation", f"{checkpoint}/lines"))
     return read_ingested(spark, table)

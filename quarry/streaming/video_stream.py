@@ -1,10 +1,10 @@
 """Keeping the latest-per-video table current while stored video responses arrive.
 
 Stored responses arrive as files of response pages, in any order: a fetch
-made earlier may arrive after a later one.  Each micro-batch is parsed, its
-malformed bodies go to the rejects log, and of its video rows only those
-that beat every row already written for the same video (greater
-``(fetched_at, view_count)``) are appended to the video log.  Readers take
+made earlier may arrive after a later one.  Spark's state store holds the latest row of
+every video, by fetch time and view count, and each malformed page once.  A micro-batch
+appends the videos it touches, as the state then has them, to the video log, and its malformed pages to
+the rejects log; it reads nothing that earlier batches have written.  Readers take
 the latest row per video over the log, so an earlier fetch arriving late can
 never overwrite a later one.  Batch logs and the stream checkpoint make every
 response count once across stops and restarts.
@@ -28,14 +28,15 @@ def _rejects_schema(spark: SparkSession):
     return R.malformed_rejects(spark.createDataFrame([], RESPONSE_PAGES), "video_pages").schema
 
 
-def newer_videos(pages: DataFrame, written: DataFrame) -> DataFrame:
-    """The latest row per video of ``pages``, kept only where it beats what was ``written`` before."""
-    candidates = R.latest_videos(R.flatten_videos(pages))
-    best = written.groupBy("video_id").agg(F.max(F.struct("fetched_at", "view_count")).alias("_best"))
-    beaten = candidates.join(best, "video_id", "left").filter(
-        F.col("_best").isNull() | (F.struct("fetched_at", "view_count") > F.col("_best"))
-    )
-    return beaten.drop("_best")
+def latest_or_rejected(pages: DataFrame) -> DataFrame:
+    """``video``, the latest row of each video, or ``reject``, a malformed page: one of the two is NULL."""
+    parsed = R.parsed(pages)
+    videos, rejects = R.flatten_videos(parsed), R.malformed_rejects(parsed, "video_pages")
+    none = lambda df: F.lit(None).cast(df.select(F.struct("*")).schema[0].dataType)
+    both = videos.filter(F.col("video_id").isNotNull()).select("video_id", F.struct("*").alias("video"), none(rejects).alias("reject"))
+    both = both.unionByName(rejects.select(F.lit(None).cast("string").alias("video_id"), none(videos).alias("video"), F.struct("*").alias("reject")))
+    latest = F.max_by("video", F.struct("video.fetched_at", "video.view_count"))
+    return both.groupBy("video_id", "reject").agg(latest.alias("video"))
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
@@ -53,11 +54,11 @@ def stream_latest_videos(
     stream = spark.readStream.schema(RESPONSE_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.persist()
-        written = read_log(spark, table, _schema(spark), before_batch=batch_id)
-        append_batch(R.malformed_rejects(pages, "video_pages"), rejects, batch_id)
-        append_batch(newer_videos(pages, written), table, batch_id)
-        pages.unpersist()
+        changed = batch.persist()
+        append_batch(changed.filter("reject IS NOT NULL").select("reject.*"), rejects, batch_id)
+        append_batch(changed.filter("reject IS NULL").select("video.*"), table, batch_id)
+        changed.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    writer = latest_or_rejected(stream).writeStream.outputMode("update").foreachBatch(process)
+    run_available(writer.option("checkpointLocation", checkpoint))
     return read_latest(spark, table)
