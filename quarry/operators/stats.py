@@ -4,16 +4,18 @@ Where the analyses draw a chart, these operators compute the numbers behind
 it.  Moments are taken with Spark's ``regr_*`` aggregates, which are
 numerically stable (they merge central moments rather than raw power sums)
 and only use rows where both values are present.  A constant column gives a
-NULL correlation instead of an error, through ``try_divide``.  Every
-correlation of a table comes from one aggregate, so the table is scanned once
-whatever the number of column pairs.
+NULL correlation instead of an error, through ``try_divide``.  The correlations
+of all columns of a table come from one matrix of sums per task.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,18 +76,41 @@ def pearson_pairs(
     return moments.select(*group_cols, "col_a", "col_b", _pearson("m").alias("r"), F.col("m_n").cast("long").alias("n"))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Every ordered pair of ``cols`` (diagonal included) with Pearson r, in long form.
+def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson r of every pair ``col_a <= col_b`` of ``cols`` by name, and ``n``, the rows where both are present.
 
-    Each unordered pair is aggregated once and mirrored; the diagonal is
-    exactly 1 unless the column is constant or has fewer than two values.
+    Each task adds its rows up in one matrix, which Spark merges: products of values, of values with the other
+    column's presence, and so on.  So a row is never multiplied by the number of pairs, and what reaches the driver
+    has nine numbers per pair, whatever the table.  Values are taken from their column's mean, which keeps the
+    sums small.  r is NULL for fewer than two rows or a column that is constant over them.
     """
-    unordered = list(combinations(cols, 2)) + [(c, c) for c in cols]
-    r = pearson_pairs(df, unordered)
-    upper = r.select("col_a", "col_b", F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")).alias("r"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
-    )
+    cols = sorted(cols)
+    means = df.agg(*[F.avg(_c(c)) for c in cols]).first()
+    shifted = [_c(c) - F.lit(m or 0.0) for c, m in zip(cols, means, strict=True)]
+    values = [F.coalesce(x, F.lit(0.0)) for x in shifted]
+    present = [x.isNotNull().cast("double") for x in shifted]
+    row = array_to_vector(F.array(*values, *[x * x for x in values], *present)).alias("row")
+    k = len(cols)
+    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(df.select(row), "row"), numCols=3 * k).computeGramianMatrix().toArray()
+    x, square, there = (slice(n * k, n * k + k) for n in range(3))
+    n = sums[there, there]
+    with np.errstate(all="ignore"):
+        sxx = sums[square, there] - sums[x, there] ** 2 / n
+        sxy = sums[x, x] - sums[x, there] * sums[x, there].T / n
+        # What rounding leaves of a constant column's squares is no variation.
+        varies = (n >= 2) & (sxx > 1e-12 * sums[square, there])
+        r = np.where(varies & varies.T, sxy / np.sqrt(sxx * sxx.T), np.nan)
+    found = [
+        (a, b, None if np.isnan(r[i, j]) else 1.0 if i == j else float(r[i, j]), round(n[i, j]))
+        for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j
+    ]
+    return df.sparkSession.createDataFrame(found, "col_a string, col_b string, r double, n long")
+
+
+def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Every ordered pair of ``cols`` (diagonal included) with Pearson r, in long form."""
+    upper = correlations(df, cols).drop("n")
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
     return upper.unionByName(lower)
 
 
@@ -98,11 +123,6 @@ def ranked_pairs(matrix: DataFrame) -> DataFrame:
     )
 
 
-def sorted_pairs(cols: list[str]) -> list[tuple[str, str]]:
-    """All pairs ``(a, b)`` with ``a < b`` by name."""
-    return [(a, b) if a < b else (b, a) for a, b in combinations(sorted(cols), 2)]
-
-
 def linear_fit(df: DataFrame, x: str, y: str, group_cols: list[str] | None = None) -> DataFrame:
     """Least-squares line ``y = intercept + slope * x`` with r², n, mean x, Sxx, SSE and x range.
 

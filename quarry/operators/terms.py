@@ -89,74 +89,30 @@ def top_terms_per_group(counts: DataFrame, by: list[str], top: int = 200) -> Dat
 # --------------------------------------------------------------------------- approximate counts
 
 
-def _frequent_in_partition(capacity: int):
-    """Misra–Gries summary of one partition's terms: at most ``capacity`` counters.
+def approx_term_counts(occurrences: DataFrame, top: int = 200, tracked: int = 10_000) -> DataFrame:
+    """``(term, term_count)`` of the ``top`` most frequent folded terms, counted too high by 3.5 in ``tracked`` occurrences at most.
 
-    The partition's exact counts are reduced by the (capacity + 1)-th largest
-    count; what remains never overestimates a term.
+    Spark's mergeable sketch of frequent items follows ``tracked`` terms in each task, so neither the shuffle nor
+    memory grows with the vocabulary.  A plural is counted as its singular from the start.  The count
+    belongs to the singular if that occurs at all, else to the plural.  A second sketch, of the terms as they are, tells
+    which; only singulars too rare for it are looked up in the occurrences, of the ``top`` terms.
     """
-
-    def summarise(batches):
-        import pandas as pd
-
-        counts = None
-        for batch in batches:
-            part = batch["term"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        total = int(counts.sum())
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"term": counts.index.astype(str), "n": counts.values.astype("int64")})
-        # The partition's number of occurrences travels as a row without a term.
-        yield pd.DataFrame({"term": pd.Series([None], dtype=object), "n": [total]})
-
-    return summarise
-
-
-def approx_term_counts(occurrences: DataFrame, capacity: int = 4000) -> DataFrame:
-    """``(term, term_count)`` upper estimates within ``2·ceil(T/(capacity+1))`` of the folded counts.
-
-    Each partition keeps a Misra–Gries summary of at most ``capacity``
-    counters (built in pandas inside the task), so at most ``capacity`` rows
-    per partition are shuffled whatever the vocabulary.  Summaries are merged
-    by summing and reducing again by the (capacity + 1)-th largest sum.  The
-    merged summary undercounts a term by at most
-    ``Δ = ceil((T − kept)/(capacity + 1))`` (T term occurrences, ``kept`` the
-    sum of the remaining counters), so ``estimate + Δ`` is an upper bound.
-    Plurals are folded as in :func:`term_counts`: whether a candidate's
-    singular occurs is checked exactly against the occurrences with a
-    broadcast semi-join of at most ``capacity`` stems.  A folded term adds
-    its plural's bound, so its error is at most ``2Δ``.
-    """
-    occ = occurrences.select("term")
-    summaries = occ.mapInPandas(_frequent_in_partition(capacity), "term string, n long")
-    # At most ``capacity`` rows per partition; stored once so the steps below never re-read the text.
-    summed = cut_lineage(summaries.groupBy("term").agg(F.sum("n").alias("n")))
-    total = summed.filter(F.col("term").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    counters = summed.filter(F.col("term").isNotNull())
-    top = counters.orderBy(F.col("n").desc(), F.col("term")).limit(capacity + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0))).scalar()
-    merged = counters.select("term", (F.col("n") - cut).alias("n")).filter(F.col("n") > 0)
-    kept = merged.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    delta = F.ceil((total - kept) / F.lit(float(capacity + 1))).cast("long")
-
     plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1)
-    singular = F.expr("substring(term, 1, length(term) - 1)")
-    # Stems of summarised plurals, at most ``capacity`` rows: a proven bound, so broadcast.
-    stems = merged.filter(plural).select(singular.alias("stem")).distinct()
-    present = occ.join(F.broadcast(stems), occ["term"] == stems["stem"], "left_semi").select("term").distinct()
-    known = merged.select("term").unionByName(present).distinct()
-    candidates = known.withColumn("_stem", F.when(plural, singular))
-    folded_away = candidates.join(
-        known.select(F.col("term").alias("_known")), F.col("_stem") == F.col("_known"), "left_semi"
-    ).select("term")
-    reported = known.join(folded_away, "term", "left_anti")
-    est = merged.select(F.col("term").alias("_t"), F.col("n").alias("_n"))
-    own = reported.join(est, reported["term"] == est["_t"], "left").select("term", F.coalesce("_n", F.lit(0)).alias("_own"))
-    plural_est = est.select(F.col("_t").alias("_p"), F.col("_n").alias("_pn"))
-    with_plural = own.join(plural_est, F.concat(own["term"], F.lit("s")) == plural_est["_p"], "left")
-    plural_part = F.when(~F.col("term").endswith("s"), F.coalesce("_pn", F.lit(0)) + delta).otherwise(F.lit(0))
-    return with_plural.select("term", (F.col("_own") + delta + plural_part).cast("long").alias("term_count"))
+    stem = F.when(plural, F.expr("substring(term, 1, length(term) - 1)")).otherwise(F.col("term"))
+    sketched = occurrences.select("term", stem.alias("stem")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.expr(f"approx_top_k_accumulate({c}, {tracked})").alias(c) for c in ("stem", "term")]
+    )
+    held = cut_lineage(sketched.select(
+        "n", F.expr(f"approx_top_k_estimate(stem, {top})").alias("stems"), F.expr(f"approx_top_k_estimate(term, {tracked})").alias("terms")
+    ))
+    found = held.select(F.inline("stems")).toDF("stem", "term_count")
+    singular = held.select(F.inline("terms")).toDF("term", "_n").select("term")
+    unsure = found.join(singular, F.col("stem") == F.col("term"), "left_anti").select("stem")
+    # A sketch that has dropped a term accounts for fewer occurrences than there are.
+    dropped = held.filter(F.aggregate(F.col("terms.count"), F.lit(0).cast("long"), lambda a, b: a + b) < F.col("n"))
+    if not dropped.isEmpty() and not unsure.isEmpty():
+        # At most ``top`` stems, so they are broadcast.
+        rare = occurrences.join(F.broadcast(unsure), F.col("term") == F.col("stem"), "left_semi").select("term").distinct()
+        singular = singular.unionByName(rare)
+    named = found.join(singular, F.col("stem") == F.col("term"), "left")
+    return named.select(F.coalesce("term", F.concat("stem", F.lit("s"))).alias("term"), "term_count")

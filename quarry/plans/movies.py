@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from quarry.functions import truncate_to_long
 from quarry.operators.cleaning import drop_incomplete, null_profile
 from quarry.operators.ranking import ordered_positions
-from quarry.operators.stats import correlation_matrix, linear_fit, pearson_pairs, ranked_pairs, sorted_pairs
+from quarry.operators.stats import correlation_matrix, correlations, linear_fit, ranked_pairs
 from quarry.sources import read_table
 from quarry.sources.files import write_table
 from quarry.workspace import cut_lineage, input_tag, workspace
@@ -102,12 +102,8 @@ def category_codes(clean: DataFrame) -> DataFrame:
 
 
 def strong_correlations(codes: DataFrame, threshold: float = 0.4) -> DataFrame:
-    pairs = pearson_pairs(codes, sorted_pairs(codes.columns))
-    return (
-        pairs.filter(F.abs("r") > F.lit(threshold))
-        .select("col_a", "col_b", "r", F.abs("r").alias("abs_r"))
-        .orderBy(F.col("abs_r").desc(), "col_a", "col_b")
-    )
+    strong = ranked_pairs(correlations(codes, codes.columns)).filter(F.col("abs_r") > F.lit(threshold))
+    return strong.select("col_a", "col_b", "r", "abs_r")
 
 
 def movie_null_profile(movies: DataFrame) -> DataFrame:
@@ -209,7 +205,7 @@ def run_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strong_correlations(category_codes(clean_movies(_movies(spark, data_dir))))
+    return strong_correlations(cut_lineage(category_codes(clean_movies(_movies(spark, data_dir)))))
 
 
 def run_movie_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -274,17 +274,10 @@ def comment_terms(comments: DataFrame, stop_words: list[str] | None = None, top:
     return top_terms(term_counts(occurrences), top)
 
 
-def comment_terms_approx(
-    comments: DataFrame, stop_words: list[str] | None = None, top: int = 200, capacity: int = 4000
-) -> DataFrame:
-    """Approximate top terms of all comments; each count at most ``0.001·T`` above the true one.
-
-    With ``capacity`` 4000 the bound ``2·ceil(T/4001)`` stays within 0.001·T
-    whenever a partition overflows its summary (more than 4000 distinct terms
-    in it, so T > 4000); otherwise the counts are exact.
-    """
+def comment_terms_approx(comments: DataFrame, stop_words: list[str] | None = None, top: int = 200, tracked: int = 10_000) -> DataFrame:
+    """Approximate top terms of all comments; each count at most 0.00035 of all occurrences above the true one."""
     occurrences = term_occurrences(comment_words(comments, stop_words), "comment_words", stop_words)
-    return top_terms(approx_term_counts(occurrences, capacity), top)
+    return top_terms(approx_term_counts(occurrences, top, tracked), top)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -4,7 +4,7 @@
 * Global ranks and quartiles never use a window without a partition key
   (which would move every row into one task).
 * No query joins without a key (nested loops or Cartesian products).
-* Python runs inside tasks only in the approximate term counts.
+* No Python runs inside tasks.
 """
 
 from __future__ import annotations
@@ -65,9 +65,6 @@ def test_no_keyless_joins(plans):
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
 
 
-def test_python_only_in_approximate_terms(plans):
-    # The approximate counts run their pandas summary while checkpointing it, so
-    # their final plan may or may not show it; no other plan may hold Python.
+def test_no_python(plans):
     for name, plan in plans.items():
-        if re.search(r"MapInPandas|ArrowEvalPython|BatchEvalPython", plan):
-            assert name == "comment_terms_approx", name
+        assert not re.search(r"MapInPandas|MapInArrow|ArrowEvalPython|BatchEvalPython", plan), name

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import baskets as B
 from quarry.operators.cleaning import keep_first_copy
 from quarry.operators.ranking import competition_rank, ordered_positions
-from quarry.operators.stats import pearson_pairs
+from quarry.operators.stats import correlations, pearson_pairs
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -93,3 +94,25 @@ def test_keep_first_copy_is_idempotent(spark, rows):
     for i, (v, k) in enumerate(rows):
         firsts.setdefault((v, k), i)
     assert sorted(r.pos for r in once.collect()) == sorted(firsts.values())
+
+
+def test_correlations_with_missing_values_equal_pandas(spark):
+    """Far from 0, with columns that are constant, empty, or constant where the other is present."""
+    rng = np.random.default_rng(8)
+    frame = pd.DataFrame(rng.normal(1e9, 1e3, (500, 4)), columns=["b", "a", "d", "c"])
+    frame["d"] += frame["a"]
+    frame = frame.mask(rng.random(frame.shape) < 0.3)
+    frame["same"], frame["none"] = 0.1, np.nan
+    frame["half"] = np.where(frame["a"].isna(), rng.random(500), 0.3)
+    rows = [tuple(None if pd.isna(x) else float(x) for x in r) for r in frame.itertuples(index=False)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in frame))
+    want, cols = frame.drop(columns="half").corr(), sorted(frame)
+    got = {(r["col_a"], r["col_b"]): (r["r"], r["n"]) for r in correlations(table, list(frame)).collect()}
+    assert len(got) == len(cols) * (len(cols) + 1) // 2
+    for (x, y), (r, n) in got.items():
+        assert n == int((frame[x].notna() & frame[y].notna()).sum())
+        if "half" not in (x, y):
+            constant = {"same", "none"} & {x, y}
+            assert r is None if constant else abs(r - want.loc[x, y]) < 1e-9
+    assert got["a", "half"][0] is None and got["half", "half"][0] == 1.0
+    assert {r["r"] for r in correlations(table.limit(0), ["a", "b"]).collect()} == {None}

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.terms import STOP_WORDS
+from quarry.operators.terms import STOP_WORDS, approx_term_counts
 from quarry.plans import videos, videos_sql
 from quarry.sources import read_table
 from support import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -125,23 +125,31 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     assert rows == sorted(rows_of_spark(twice)) == sorted(rows_of_spark(split))
 
 
-@pytest.mark.parametrize("capacity", [4000, 50])
-def test_approx_comment_terms_bounds(spark, sf001, capacity):
-    from quarry.operators.terms import approx_term_counts
+def _check_bounds(approx, exact: dict, bound: float, top: int) -> None:
+    assert len(approx) <= top
+    for row in approx:
+        assert exact.get(row.term, 0) <= row.term_count <= exact.get(row.term, 0) + bound
+    least = sorted(exact.values(), reverse=True)[:top][-1] if len(exact) >= top else 0
+    assert {term for term, n in exact.items() if n > least + bound} <= {r.term for r in approx}
 
+
+@pytest.mark.parametrize("tracked", [10_000, 30])
+def test_approx_comment_terms_bounds(spark, sf001, tracked):
     comments = videos.run_flatten_comments(spark, sf001)
     occurrences = videos.term_occurrences(videos.comment_words(comments), "comment_words")
     exact = dict(videos.term_counts(occurrences).collect())
-    total = sum(exact.values())
-    # A small summary forces the approximate path; its bound is 2·ceil(T/(capacity+1)).
-    bound = 2 * -(-total // (capacity + 1)) if capacity < 4000 else 0.001 * total
-    approx = videos.top_terms(approx_term_counts(occurrences, capacity)).collect()
-    assert len(approx) <= 200
-    for row in approx:
-        assert exact.get(row.term, 0) <= row.term_count <= exact.get(row.term, 0) + bound
-    ranked = sorted(exact.values(), reverse=True)
-    t200 = ranked[199] if len(ranked) >= 200 else 0
-    returned = {r.term for r in approx}
-    for term, n in exact.items():
-        if n > t200 + bound:
-            assert term in returned, term
+    top = min(200, tracked)
+    approx = videos.top_terms(approx_term_counts(occurrences, top, tracked), top).collect()
+    _check_bounds(approx, exact, 3.5 / tracked * sum(exact.values()) if tracked < len(exact) else 0, top)
+
+
+def test_approx_terms_of_more_than_the_sketch_holds(spark):
+    """60,000 made-up terms; some plurals are frequent while their singulars occur once or never."""
+    rare = spark.range(60_000).select(F.concat(F.lit("w"), F.col("id")).alias("term"))
+    often = spark.range(400_000).select(F.concat(F.lit("top"), F.floor(F.sqrt(F.col("id") % 900)), F.lit("s")).alias("term"))
+    once = spark.createDataFrame([(f"top{k}",) for k in range(0, 30, 2)], "term string")
+    occurrences = rare.unionByName(often).unionByName(once).repartition(7)
+    exact = dict(videos.term_counts(occurrences).collect())
+    approx = approx_term_counts(occurrences, top=20, tracked=2_000)
+    assert not re.search("Python|Pandas|Arrow", approx._jdf.queryExecution().executedPlan().toString())
+    _check_bounds(approx.collect(), exact, 3.5 / 2_000 * sum(exact.values()), 20)
