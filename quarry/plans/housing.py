@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import after_first, before_first, part_from_right
 from quarry.operators.cleaning import fill_from_siblings, keep_lowest_per_key, recode
+from quarry.operators.components import connected_components
 from quarry.operators.ranking import number_within_groups
+from quarry.operators.similar import similar_pairs
 from quarry.sources import read_table
 from quarry.sources.files import write_table
 from quarry.workspace import cut_lineage, input_tag, workspace
@@ -131,6 +133,27 @@ def resale_gains(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def repeated_sale_entries(entries: DataFrame, max_edits: int = 2, max_days: int = 31) -> DataFrame:
+    """Each entry with the sale it belongs to: the lowest ``entry_id`` among the entries of the same sale, and their number.
+
+    Entries are linked if address and buyer are within ``max_edits`` edits each and the sale dates within ``max_days``
+    days; case and the amount of white space don't count.  Entries linked through others are one sale.  An entry
+    without address or buyer is a sale of its own.  Entries that agree in all three are compared once.
+    """
+    plain = lambda c: F.nullif(F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " ")), F.lit(""))
+    typed = entries.select("entry_id", plain("property_address").alias("address"), plain("buyer_name").alias("buyer"), F.to_date("sale_date").alias("day"))
+    same = ["address", "buyer", "day"]
+    typed = cut_lineage(typed.withColumn("id", F.min("entry_id").over(Window.partitionBy(*same))))
+    known = typed.filter("entry_id = id AND address IS NOT NULL AND buyer IS NOT NULL").select("id", *same)
+    day = known.select("id", "day")
+    near = similar_pairs(known, ["address", "buyer"], max_edits).join(day.toDF("a", "day_a"), "a").join(day.toDF("b", "day_b"), "b")
+    components = connected_components(near.filter(F.abs(F.date_diff("day_a", "day_b")) <= max_days).select("a", "b"))
+    own = F.when(F.col("address").isNull() | F.col("buyer").isNull(), F.col("entry_id")).otherwise(F.coalesce("component_id", "id"))
+    sales = typed.join(components, "id", "left").select("entry_id", own.alias("sale_id"))
+    counts = sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("entry_count"))
+    return sales.join(counts, "sale_id").select("entry_id", "sale_id", "entry_count")
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -161,3 +184,7 @@ def run_vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return resale_gains(clean_property_sales(_housing(spark, data_dir))[0])
+
+
+def run_repeated_sale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_sale_entries(read_table(spark, data_dir, "sale_entries"))

@@ -32,8 +32,9 @@ from quarry.operators.baskets import (
 )
 from quarry.operators.cleaning import all_null, drop_blank_rows, keep_first_copy, null_profile, rows_with_nulls
 from quarry.operators.columns import with_computed_once
+from quarry.operators.ranking import competition_rank, ordered_positions
+from quarry.operators.sequences import frequent_runs
 from quarry.sources import read_table
-from quarry.operators.ranking import competition_rank
 from quarry.sources.exports import read_export_files
 from quarry.sources.files import write_table
 from quarry.sources.tables import PURCHASE_ROWS
@@ -324,6 +325,23 @@ def product_rules(clean: DataFrame, min_orders: int = 2, min_share: float = 0.00
     )
 
 
+def purchase_sequences(clean: DataFrame, min_customers: int = 2, min_share: float = 0.0001) -> DataFrame:
+    """Products that customers buy in orders directly following each other, in runs of any length.
+
+    An address is a customer, whose orders follow each other by their earliest date and then their number.  Returned is every run that at
+    least ``min_customers`` customers and a share of ``min_share`` of those with two or more orders have.
+    """
+    lines = clean.filter(F.col("order_id").isNotNull() & F.col("product").isNotNull() & F.col("purchase_address").isNotNull())
+    lines = cut_lineage(lines.select(F.col("purchase_address").alias("owner"), "order_id", "order_date", "product"))
+    orders = lines.groupBy("owner", "order_id").agg(F.min("order_date").alias("date")).filter("date IS NOT NULL")
+    placed = ordered_positions(orders, ["owner"], [F.col("date").asc(), F.col("order_id").asc()]).select("owner", "order_id", F.col("_position").alias("step"))
+    repeated = cut_lineage(placed.groupBy("owner").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("owner"))
+    n = repeated.count()
+    steps = lines.join(placed, ["owner", "order_id"]).join(repeated, "owner", "left_semi").withColumnRenamed("product", "item")
+    runs = frequent_runs(steps, max(min_customers, math.ceil(n * min_share)))
+    return runs.select(F.col("items").alias("products"), F.col("owner_count").alias("customer_count"), (F.col("owner_count") / F.lit(float(n))).alias("share"))
+
+
 def product_pairs_canonical(clean: DataFrame) -> DataFrame:
     return unordered_pair_counts(multi_line_orders(clean), "order_id", "product").select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "basket_count"
@@ -413,3 +431,7 @@ def run_product_pairs_canonical(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_rules(_clean(spark, data_dir))
+
+
+def run_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_sequences(_clean(spark, data_dir))

@@ -51,6 +51,11 @@ HOUSING = _schema(
     ("bedrooms", I), ("full_bath", I), ("half_bath", I),
 )
 
+# Property sales as clerks typed them from paper, some more than once.
+SALE_ENTRIES = _schema(
+    ("entry_id", L), ("entered_at", TS), ("property_address", S), ("buyer_name", S), ("sale_date", TS), ("sale_price", D),
+)
+
 # Film releases.
 MOVIES = _schema(
     ("name", S), ("rating", S), ("genre", S), ("year", L), ("released", S),
@@ -74,6 +79,7 @@ SCHEMAS: dict[str, StructType] = {
     "deaths": DEATHS,
     "vaccinations": VACCINATIONS,
     "housing": HOUSING,
+    "sale_entries": SALE_ENTRIES,
     "movies": MOVIES,
     "purchase_rows": PURCHASE_ROWS,
     "channel_pages": RESPONSE_PAGES,
