@@ -36,21 +36,45 @@ class Notice(NamedTuple):
     key: str  # the part that must stand word for word
 
 
-#: First sentences of common licence notices.
+#: Passages that show a licence: its title, the header it asks for in files, or a sentence of its own.
 NOTICES = [
+    Notice("agpl-3.0", "gnu affero general public license version 3", "gnu affero general public license version 3"),
+    Notice("agpl-3.0", "under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license",
+           "gnu affero general public license as published by the free software foundation either version 3 of the license"),
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
            "provided that the following conditions are met", "source and binary forms with or without modification"),
+    Notice("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+           "retain the above copyright notice this list of conditions"),
     Notice("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license",
            "creative commons attribution 4 0"),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "public license version 2"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "public license version 3"),
+    Notice("epl-1.0", "eclipse public license version 1 0", "eclipse public license version 1 0"),
+    Notice("epl-1.0", "under the terms of the eclipse public license v 1 0", "eclipse public license v 1 0"),
+    Notice("epl-1.0", "under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+    Notice("epl-2.0", "eclipse public license version 2 0", "eclipse public license version 2 0"),
+    Notice("epl-2.0", "under the terms of the eclipse public license v 2 0", "eclipse public license v 2 0"),
+    Notice("epl-2.0", "eclipse public license 2 0", "eclipse public license 2 0"),
+    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Notice("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+           "gnu general public license as published by the free software foundation either version 2 of the license"),
+    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Notice("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+           "gnu general public license as published by the free software foundation either version 3 of the license"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
            "is hereby granted", "with or without fee is hereby granted"),
+    Notice("lgpl-2.1", "gnu lesser general public license version 2 1", "gnu lesser general public license version 2 1"),
+    Notice("lgpl-2.1", "under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license",
+           "gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    Notice("lgpl-3.0", "gnu lesser general public license version 3", "gnu lesser general public license version 3"),
+    Notice("lgpl-3.0", "under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license",
+           "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
            "associated documentation files", "hereby granted free of charge to any person"),
+    Notice("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+           "permission notice shall be included in all copies or substantial portions"),
     Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
            "mozilla public license v 2 0"),
+    Notice("mpl-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain",
            "free and unencumbered software"),
 ]

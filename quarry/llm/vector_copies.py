@@ -27,6 +27,11 @@ def tables_needed(threshold: float, bits: int, missed: float) -> int:
     return math.ceil(math.log(missed) / math.log(1 - same_side**bits))
 
 
+def bits_for(vectors: int) -> int:
+    """Bits of a key with which ``vectors`` vectors spread over about as many buckets, so that buckets don't grow with the table."""
+    return min(max(8, math.ceil(math.log2(max(vectors, 1)))), 40)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -42,7 +47,7 @@ def _block_components(linked: np.ndarray) -> np.ndarray:
         least = near
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, missed: float = 1e-5, block: int = 512) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int | None = None, missed: float = 1e-5, block: int = 512) -> DataFrame:
     """Link vectors of equal label whose cosine reaches the threshold.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked
@@ -50,9 +55,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, mi
     a vector that is null, zero or holds a null or non-finite component, link with nothing.
     Equal vectors are compared once and counted each.  ``vec_id`` names a row;
     rows that repeat one are copies of the same vector, linked and counted like any others.  Vectors of different length never
-    link.  Other columns play no part.
+    link.  Other columns play no part.  A key has ``bits`` bits, by default as many as the largest label needs.
     """
-    tables = tables_needed(threshold, bits, missed)
     whole = F.transform("embedding", lambda x: F.coalesce(x.cast("double"), F.lit(float("nan"))))
     bad = F.exists("e", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select("vec_id", "label", whole.alias("e"))
@@ -60,6 +64,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, mi
     equal = stored(
         sound.groupBy("label", "e").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
+    bits = bits or bits_for(equal.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
+    tables = tables_needed(threshold, bits, missed)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -54,6 +54,29 @@ def test_every_notice_of_a_text_is_found(spark):
     assert found[2] == ["mit"]
 
 
+def test_related_licences_are_told_apart(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl,gpl-3.0",
+        "GNU General Public License, version 2": "gpl,gpl-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "lgpl-3.0",
+        "GNU Lesser General Public License\nVersion 2.1, February 1999": "lgpl-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "agpl-3.0",
+        "Eclipse Public License version 2.0": "epl-2.0",
+        "Eclipse Public License - v 1.0": "epl-1.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0",
+        "Some Other Public License version 2": "",
+        header.format("", 3): "gpl,gpl-3.0",
+        header.format("", 2): "gpl,gpl-2.0",
+        header.format("Lesser ", 3): "lgpl-3.0",
+        header.format("Lesser ", "2.1"): "lgpl-2.1",
+        header.format("Affero ", 3): "agpl-3.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in scan_licences(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_names_are_found_without_any_other_licence_word(spark):
     rows = [(1, "CC BY"), (2, "Foto: CC BY-SA"), (3, "Foto")]  # made-up captions
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from conftest import data_root
 
-from quarry.llm.vector_copies import link_vectors
+from quarry.llm.vector_copies import bits_for, link_vectors, tables_needed
 
 
 def expected(rows) -> list[tuple]:
@@ -40,3 +41,21 @@ def test_equals_all_pairs(spark):
         got = sorted(map(tuple, link_vectors(table, block=block).collect()))
         assert got == expected([tuple(r) for r in table.collect()])
     assert link_vectors(table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("vectors", [10_000, 100_000])
+def test_candidates_stay_level_and_links_are_found(vectors):
+    """Keys of one label: how many others share one with a vector, and how many pairs at the threshold do."""
+    rng = np.random.default_rng(9)
+    bits = bits_for(vectors)
+    tables = tables_needed(0.98, bits, 1e-5)
+    planes = rng.standard_normal((64, tables * bits))
+    key = lambda x: (x @ planes > 0).reshape(len(x), tables, bits) @ (1 << np.arange(bits))
+    x = rng.standard_normal((vectors, 64))
+    sizes = [np.unique(column, return_counts=True)[1] for column in key(x).T]
+    assert sum((n * (n - 1)).sum() for n in sizes) / vectors < 4 * tables
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal(x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + np.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    assert (key(x) == key(near)).any(axis=1).mean() > 0.999
