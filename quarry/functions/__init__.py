@@ -3,7 +3,6 @@
 from quarry.functions.numbers import (
     exact_sum,
     is_bad_whole_number,
-    null_if_nan,
     per_thousand,
     percent_of,
     ratio,
@@ -31,7 +30,7 @@ from quarry.functions.time import (
 
 __all__ = [
     "WEEKDAYS", "after_first", "exact_sum", "before_first", "city_label", "duration_seconds",
-    "is_bad_whole_number", "null_if_nan", "parse_order_date", "part_from_left",
+    "is_bad_whole_number", "parse_order_date", "part_from_left",
     "part_from_right", "per_thousand", "percent_of", "ratio", "truncate_to_long",
     "utc_wall_clock", "weekday_name", "weekday_position", "whitespace_tokens",
     "whole_number", "without_words", "word_terms",

@@ -52,11 +52,6 @@ def truncate_to_long(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(c), c.try_cast("bigint"))
 
 
-def null_if_nan(c: ColumnOrName) -> Column:
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def exact_sum(c: ColumnOrName, scale: int = 10) -> Column:
     """Sum of a double column accumulated as a decimal, returned as double.
 

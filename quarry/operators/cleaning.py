@@ -120,13 +120,3 @@ def null_profile(df: DataFrame, nan_counts_as_null: bool = True) -> DataFrame:
         ])
     )
     return counts.select(stack).select("column_name", "null_count", "position")
-
-
-def table_shape(df: DataFrame, step: str, position: int) -> DataFrame:
-    """One row ``(step, row_count, column_count, position)`` describing ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(step).alias("step"),
-        F.col("row_count"),
-        F.lit(len(df.columns)).cast("int").alias("column_count"),
-        F.lit(position).alias("position"),
-    )

@@ -107,18 +107,6 @@ def competition_rank(
     return df.join(r, on=cond, how="left").drop(*[f"_k_{k}" for k in keys])
 
 
-def dense_codes(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
-    """Distinct non-null values of ``value_col`` with their 0-based position in ascending order.
-
-    Returns ``(value_col, out_col)``; ordering is Spark's string order, which
-    compares UTF-8 bytes and therefore code points.
-    """
-    values = df.select(value_col).filter(F.col(value_col).isNotNull()).distinct()
-    return ordered_positions(values, [], [F.col(value_col).asc()]).select(
-        value_col, (F.col("_position") - 1).cast("int").alias(out_col)
-    )
-
-
 def number_within_groups(df: DataFrame, group_cols: list[str], order_col: str, out_col: str) -> DataFrame:
     """``row_number`` of each row within its group by a unique ``order_col`` (NULL keys group together)."""
     return ordered_positions(df, group_cols, [F.col(order_col).asc()]).withColumnRenamed(

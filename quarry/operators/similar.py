@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 #: Stands in for the rare runs that a very short text lacks.
 SHORT = ""
 
@@ -38,8 +40,10 @@ def similar_pairs(rows: DataFrame, columns: list[str], edits: int, size: int = 3
     keyed = rows
     for k, column in enumerate(columns):
         keyed = keyed.join(rare_runs(rows, column, edits, size).withColumnRenamed("runs", f"runs{k}"), column)
-        keyed = keyed.withColumn(f"run{k}", F.explode(f"runs{k}"))
-    keys = keyed.select("id", F.xxhash64(*[f"run{k}" for k in range(len(columns))]).alias("key"))
+    keys = keyed.select("id", *[f"runs{k}" for k in range(len(columns))])
+    for k in range(len(columns)):
+        keys = keys.withColumn(f"runs{k}", F.explode(f"runs{k}"))
+    keys = cut_lineage(keys.select("id", F.xxhash64(*[f"runs{k}" for k in range(len(columns))]).alias("key")))
     pairs = keys.toDF("a", "key").join(keys.toDF("b", "key"), "key").filter("a < b").select("a", "b").distinct()
     texts = F.struct(*columns)
     compared = pairs.join(rows.select(F.col("id").alias("a"), texts.alias("x")), "a").join(rows.select(F.col("id").alias("b"), texts.alias("y")), "b")

@@ -30,7 +30,7 @@ from quarry.functions import is_bad_whole_number, percent_of, whole_number
 from quarry.operators.ranking import competition_rank
 from quarry.operators.windows import latest_per_key, month_bucket, running_sum
 from quarry.sources import read_table
-from quarry.sources.files import read_csv, read_newest, read_or_empty, write_csv, write_newer, write_table
+from quarry.sources.files import read_csv, read_or_empty, read_updated, update_table, write_csv, write_table
 from quarry.sources.saved import refill_staging_table, save_query
 from quarry.workspace import input_tag, workspace
 
@@ -423,16 +423,18 @@ def upsert_by_key(stored: DataFrame, snapshot: DataFrame, key_cols: list[str]) -
 def run_panel_refresh_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the panel snapshot in ``data_dir`` into the stored typed tables by (iso_code, date).
 
-    The first merge starts from the tables that the panel load wrote, if there are any.
+    The first merge starts from the tables that the panel load wrote, if there are any.  Only months with revised or new days are written.
     """
     out = out_dir or workspace(spark, "panel", input_tag(data_dir))
+    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
+    merge = lambda stored, new: upsert_by_key(stored, new, PANEL_KEY)
     result = None
     for name, counts in (("vaccinations", VACCINATION_COUNTS), ("deaths", DEATH_COUNTS)):
         snapshot = typed_counts(read_table(spark, data_dir, name).distinct(), counts)
-        stored, version = read_newest(spark, f"{out}/{name}_versions", snapshot.schema)
-        if not version:
-            stored = read_or_empty(spark, f"{out}/{name}", snapshot.schema)
-        result = write_newer(upsert_by_key(stored, snapshot, ["iso_code", "date"]), f"{out}/{name}_versions", version)
+        path = f"{out}/{name}_updated"
+        if read_updated(spark, path, snapshot.schema).isEmpty():
+            snapshot = merge(read_or_empty(spark, f"{out}/{name}", snapshot.schema), snapshot)
+        result = update_table(snapshot, path, month, merge)
     return result
 
 

@@ -61,16 +61,19 @@ def gross_prediction(clean: DataFrame, first_year: int = 2016, features: int = 2
     """Gross of the films released from ``first_year`` on, as a ridge regression on all other films predicts it.
 
     The regression is linear in the logarithms of gross, budget and votes.  Names share ``features`` weights by their
-    hash, so a name that no earlier film has adds a little noise and loses no row.
+    hash, so a name that no earlier film has adds a little noise and loses no row.  With no other film to learn from,
+    a film's budget stands for its gross.
     """
     films = clean.withColumns({"log_budget": F.log1p("budget"), "log_votes": F.log1p("votes"), "log_gross": F.log1p("gross")})
     # The amounts stay apart from the hashed names, so no name shares a weight with one of them.
     films = FeatureHasher(inputCols=NAMES, outputCol="names", numFeatures=features).transform(films)
     films = VectorAssembler(inputCols=[*AMOUNTS, "names"], outputCol="features").transform(films)
     later = F.coalesce(F.col("correct_year") >= first_year, F.lit(False))
+    learnt, predicted = cut_lineage(films.filter(~later)), films.filter(later)
     ridge = LinearRegression(labelCol="log_gross", predictionCol="log_predicted", regParam=penalty, solver="l-bfgs", maxIter=50)
-    return ridge.fit(cut_lineage(films.filter(~later))).transform(films.filter(later)).select(
-        "name", "released", "correct_year", "gross", F.greatest(F.expm1("log_predicted"), F.lit(1.0)).alias("predicted_gross")
+    found = predicted.withColumn("log_predicted", F.col("log_budget")) if learnt.isEmpty() else ridge.fit(learnt).transform(predicted)
+    return found.select(
+        "name", "released", "correct_year", "gross", F.greatest(F.coalesce(F.expm1("log_predicted"), F.lit(1.0)), F.lit(1.0)).alias("predicted_gross")
     )
 
 

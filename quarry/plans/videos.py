@@ -34,7 +34,7 @@ from quarry.operators.stats import (
 from quarry.operators.terms import approx_term_counts, term_counts, term_occurrences, top_terms, words
 from quarry.sources import read_table
 from quarry.sources import responses as R
-from quarry.sources.files import read_csv, read_newest, write_csv, write_newer, write_table
+from quarry.sources.files import read_csv, update_table, write_csv, write_table
 from quarry.sources.responses import flatten_videos
 from quarry.workspace import cut_lineage, input_tag, workspace
 
@@ -375,12 +375,14 @@ def run_flatten_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.flatten_comments(pages)
 
 
-def run_video_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the video fetches of ``data_dir`` into the stored videos table and return it."""
-    path = f"{out_dir or workspace(spark, 'catalog', input_tag(data_dir))}/videos_upserted"
-    fetched = flatten_videos(_pages(spark, data_dir, "video_pages"))
-    stored, version = read_newest(spark, path, fetched.schema)
-    return write_newer(upsert_videos(stored, fetched), path, version)
+def run_video_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Upsert the video fetches of ``data_dir`` into the stored videos table and return it.
+
+    Videos lie in ``buckets`` by their id, which must stay the same for a table; only buckets with changed videos are written.
+    """
+    path = f"{out_dir or workspace(spark, 'catalog', input_tag(data_dir))}/videos_updated"
+    fetched = latest_videos(_pages(spark, data_dir, "video_pages"))
+    return update_table(fetched, path, F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("string"), upsert_videos)
 
 
 def run_assemble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

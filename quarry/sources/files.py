@@ -9,9 +9,13 @@ are written as JSON text, then parsed back with their declared type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
+
+from quarry.workspace import cut_lineage
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -59,23 +63,48 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-VERSION = "_version"
+#: Where a row of an updated table lies: its bucket, and the update that wrote the bucket.
+BUCKET, UPDATE = "_bucket", "_update"
+
 
+def _updates(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
+    """Rows of the newest complete state of every bucket, with its ``BUCKET``, and the number of the last update."""
+    done = read_or_empty(spark, f"{path}/updates", StructType([StructField(UPDATE, IntegerType()), StructField(BUCKET, StringType())]))
+    last = done.agg(F.max(UPDATE)).first()[0] or 0
+    if not last:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField(BUCKET, StringType())])), 0
+    rows = read_or_empty(spark, f"{path}/rows", StructType([*schema.fields, StructField(BUCKET, StringType()), StructField(UPDATE, IntegerType())]))
+    newest = done.groupBy(BUCKET).agg(F.max(UPDATE).alias(UPDATE))
+    return rows.join(newest, [BUCKET, UPDATE], "left_semi").drop(UPDATE), last
 
-def read_newest(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, int]:
-    """The newest version of the table at ``path`` and its number; an empty table and 0 before the first."""
-    versions = read_or_empty(spark, path, StructType([*schema.fields, StructField(VERSION, IntegerType())]))
-    newest = versions.agg(F.max(VERSION)).first()[0] or 0
-    return versions.filter(F.col(VERSION) == newest).drop(VERSION), newest
 
+def read_updated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that :func:`update_table` keeps at ``path``; empty before the first update."""
+    return _updates(spark, path, schema)[0].drop(BUCKET)
 
-def write_newer(df: DataFrame, path: str, replaced: int) -> DataFrame:
-    """Write ``df`` as the version after ``replaced`` and return it as stored.
 
-    Earlier versions stay as they are, so a job that dies while it writes loses nothing, and ``df`` may read them.
+def update_table(fetched: DataFrame, path: str, bucket: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``fetched`` into the table at ``path`` and return the table as stored.
+
+    Rows are kept in buckets: ``bucket`` is text that is the same for rows that ``merge(stored, fetched)`` may bring together.
+    Only buckets that ``fetched`` changes are written, each beside its earlier state, and count once the whole update is
+    noted.  So merging the same rows again writes nothing, and a job that stops midway leaves the table as it was.
+    Bucket names must not be NULL.
     """
-    df.withColumn(VERSION, F.lit(replaced + 1)).write.mode("append").partitionBy(VERSION).parquet(path)
-    return read_newest(df.sparkSession, path, df.schema)[0]
+    spark, columns = fetched.sparkSession, fetched.columns
+    stored, last = _updates(spark, path, fetched.schema)
+    fetched = cut_lineage(fetched.withColumn(BUCKET, bucket))
+    touched = stored.join(fetched.select(BUCKET).distinct(), BUCKET, "left_semi")
+    merged = cut_lineage(merge(touched.select(*columns), fetched.select(*columns)).withColumn(BUCKET, bucket))
+    state = lambda rows: rows.groupBy(BUCKET).agg(F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns))).alias("state"))
+    changed = cut_lineage(state(merged).join(state(touched), [BUCKET, "state"], "left_anti").select(BUCKET))
+    if not changed.isEmpty():
+        new = F.lit(last + 1).alias(UPDATE)
+        rows = merged.join(changed, BUCKET, "left_semi").select(*columns, BUCKET, new)
+        # An earlier attempt that stopped before it was noted may have left rows under this number.
+        rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UPDATE, BUCKET).parquet(f"{path}/rows")
+        changed.select(new, BUCKET).coalesce(1).write.mode("append").parquet(f"{path}/updates")
+    return read_updated(spark, path, fetched.drop(BUCKET).schema)
 
 
 def _nested(dtype) -> bool:
@@ -100,8 +129,6 @@ def from_text_columns(df: DataFrame, schema: StructType) -> DataFrame:
 
 def text_schema(schema: StructType) -> StructType:
     """``schema`` with nested fields replaced by strings (their CSV form)."""
-    from pyspark.sql.types import StringType, StructField
-
     return StructType([
         StructField(f.name, StringType(), True) if _nested(f.dataType) else f for f in schema.fields
     ])

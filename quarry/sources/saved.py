@@ -21,10 +21,6 @@ def save_query(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def run_saved(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -8,7 +8,7 @@ from quarry.functions import duration_seconds, utc_wall_clock, whole_number
 from quarry.operators.ranking import ordered_positions
 from quarry.operators.terms import term_occurrences
 from quarry.plans import videos
-from quarry.sources.files import read_newest, write_newer
+from quarry.sources.files import read_updated, update_table
 
 
 def test_a_final_line_break_is_other_text(spark):
@@ -54,10 +54,28 @@ def test_flatten_jobs_write_their_rejects(spark, odd):
         assert rejects.filter("reason = 'malformed'").count() == bad
 
 
-def test_versions_keep_what_was_stored(spark, tmp_path):
-    path, rows = f"{tmp_path}/table", spark.range(3)
-    assert read_newest(spark, path, rows.schema)[1] == 0
-    write_newer(rows, path, 0)
-    stored, version = read_newest(spark, path, rows.schema)
-    grown = write_newer(stored.union(spark.range(3, 5)), path, version)
-    assert (sorted(r[0] for r in grown.collect()), stored.count()) == ([0, 1, 2, 3, 4], 3)
+def _files(path) -> set[str]:
+    return {str(p) for p in path.rglob("*.parquet")}
+
+
+def test_updates_write_changed_buckets_only(spark, tmp_path):
+    path, bucket = str(tmp_path), (F.col("id") % 4).cast("string")
+    newer = lambda stored, new: stored.join(new, "id", "left_anti").unionByName(new)
+    rows = spark.range(20).withColumn("v", F.lit("a"))
+    assert read_updated(spark, path, rows.schema).collect() == []
+    update_table(rows, path, bucket, newer)
+    before = _files(tmp_path / "rows")
+    update_table(rows.filter("id < 9"), path, bucket, newer)
+    assert _files(tmp_path / "rows") == before  # nothing has changed
+    changed = update_table(spark.createDataFrame([(4, "b"), (24, "b")], rows.schema), path, bucket, newer)
+    added = _files(tmp_path / "rows") - before
+    assert added and all("_bucket=0" in name for name in added)
+    want = sorted([(i, "b" if i == 4 else "a") for i in range(20)] + [(24, "b")])
+    assert sorted(map(tuple, changed.collect())) == want
+
+    # A job that stops before its update is noted changes nothing, and the next one takes its place.
+    stray = spark.createDataFrame([(5, "lost", "1", 3)], "id long, v string, _bucket string, _update int")
+    stray.write.mode("append").partitionBy("_update", "_bucket").parquet(f"{path}/rows")
+    assert sorted(map(tuple, read_updated(spark, path, rows.schema).collect())) == want
+    again = update_table(spark.createDataFrame([(5, "c")], rows.schema), path, bucket, newer)
+    assert sorted(map(tuple, again.collect())) == sorted([r for r in want if r[0] != 5] + [(5, "c")])

@@ -47,3 +47,10 @@ def test_gross_against_the_median(spark, sf001):
 def test_gross_of_small_tables(spark, odd):
     assert all(r["predicted_gross"] > 0 for r in forecasts.run_gross_prediction(spark, odd).collect())
     forecasts.run_channel_forecast(spark, odd).collect()
+
+
+def test_gross_without_earlier_films(spark, sf001):
+    late = clean_movies(read_table(spark, sf001, "movies")).filter("correct_year >= 2016")
+    found = forecasts.gross_prediction(late).collect()
+    assert len(found) == late.count() > 0 and all(r["predicted_gross"] > 0 for r in found)
+    assert forecasts.gross_prediction(late.limit(0)).collect() == []
