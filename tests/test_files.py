@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from quarry.plans import videos
+from quarry.sources.exports import read_export_files
 from quarry.sources.files import read_csv, write_csv
 from support import rows_of_spark
 
@@ -37,19 +38,17 @@ def test_catalog_rebuild_is_stable(spark, sf001):
         assert sorted(rows_of_spark(spark.read.parquet(f"{out}/{name}")), key=repr) == rows
 
 
-def test_export_lines_match_columns_by_header(spark):
-    from quarry.sources.exports import export_lines
-
+def test_export_lines_match_columns_by_header(spark, tmp_path):
     # Made-up export files: columns in different orders, one column missing, quoted commas and empty text.
-    files = spark.createDataFrame(
-        [
-            ("a.csv", 'Product,Order ID\nCable,1\n"Desk, oak",2\n,\n'),
-            ("b.csv", 'Order ID,Price Each,Product\n3,1.5,""\n4,2.5,"say ""hi"""'),
-        ],
-        "source_file string, value string",
-    )
+    files = {
+        "a.csv": 'Product,Order ID\nCable,1\n"Desk, oak",2\n,\n',
+        "b.csv": 'Order ID,Price Each,Product\n3,1.5,""\n4,2.5,"say ""hi"""',
+    }
+    for name, text in files.items():
+        (tmp_path / f"source_file={name}").mkdir()
+        (tmp_path / f"source_file={name}" / "part-0.csv").write_text(text)
     header = {"order_id": "Order ID", "product": "Product", "price_each": "Price Each"}
-    got = sorted(tuple(r) for r in export_lines(files, header).collect())
+    got = sorted(tuple(r) for r in read_export_files(spark, str(tmp_path), header).collect())
     assert got == [
         ("a.csv", 1, "1", "Cable", None),
         ("a.csv", 2, "2", "Desk, oak", None),
