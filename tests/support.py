@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "deaths", "vaccinations", "housing", "movies", "purchase_rows",
     "channel_pages", "playlist_pages", "video_pages", "comment_pages",
+    "documents", "benchmark", "embeddings",
 ]
 
 
