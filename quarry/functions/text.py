@@ -1,6 +1,6 @@
 """Text column helpers: delimited parts, labels, words and term normalisation.
 
-Splits never trim: a part after ``', '`` keeps its leading space, because
+Splits don't trim unless asked to: a part after ``', '`` keeps its leading space, because
 later steps (the state code of a purchase address, city labels) depend on it.
 """
 
@@ -19,21 +19,22 @@ def before_first(c: ColumnOrName, delimiter: str = ",") -> Column:
     return F.when(pos > 0, c.substr(F.lit(1), pos - 1)).otherwise(c)
 
 
-def after_first(c: ColumnOrName, delimiter: str = ",") -> Column:
-    """Text after the first ``delimiter`` (untrimmed); NULL when there is none."""
+def after_first(c: ColumnOrName, delimiter: str = ",", trim: bool = False) -> Column:
+    """Text after the first ``delimiter``, without blanks at its ends if ``trim``; NULL when there is none."""
     c = col(c)
     pos = F.instr(c, delimiter)
-    return F.when(pos > 0, c.substr(pos + F.lit(len(delimiter)), F.length(c)))
+    rest = F.when(pos > 0, c.substr(pos + F.lit(len(delimiter)), F.length(c)))
+    return F.trim(rest) if trim else rest
 
 
-def part_from_right(c: ColumnOrName, n: int, delimiter: str = ",") -> Column:
+def part_from_right(c: ColumnOrName, n: int, delimiter: str = ",", trim: bool = False) -> Column:
     """The ``n``-th ``delimiter``-separated part counted from the right (1 = last).
 
-    Parts are untrimmed; a missing or empty part is NULL.
+    With ``trim`` without blanks at its ends; a missing or empty part is NULL.
     """
     parts = F.split(col(c), _literal_pattern(delimiter))
     part = F.try_element_at(parts, F.lit(-n))
-    return F.nullif(part, F.lit(""))
+    return F.nullif(F.trim(part) if trim else part, F.lit(""))
 
 
 def part_from_left(c: ColumnOrName, index: int, delimiter: str = ",") -> Column:

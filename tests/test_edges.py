@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.functions import duration_seconds, utc_wall_clock, whole_number
+from quarry.functions import after_first, duration_seconds, part_from_right, utc_wall_clock, whole_number
 from quarry.operators.ranking import ordered_positions
 from quarry.operators.terms import term_occurrences
 from quarry.plans import videos
@@ -16,6 +16,12 @@ def test_a_final_line_break_is_other_text(spark):
     assert tuple(row.first()) == (None, 12, None, 5.0)
 
 
+def test_parts_are_trimmed_on_request(spark):
+    address = F.lit("1 OAK ST, TOWN , TN")
+    parts = [after_first(address), after_first(address, trim=True), part_from_right(address, 2), part_from_right(address, 2, trim=True)]
+    assert tuple(spark.range(1).select(*parts).first()) == (" TOWN , TN", "TOWN , TN", " TOWN ", "TOWN")
+
+
 def test_numbers_of_any_script_are_no_terms(spark):
     words = spark.createDataFrame([(["12", "१२३", "word"],)], "words array<string>")
     assert [r[0] for r in term_occurrences(words, "words").collect()] == ["word"]
