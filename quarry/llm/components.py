@@ -13,8 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until only stars are left: every id passes the smallest
     id next to it to its larger neighbours, then to its smaller ones.  The
-    links shrink to stars around the smallest ids in a few rounds, each a pair of
-    aggregates and joins whose hot keys Spark can split.
+    links shrink to stars around the smallest ids in a few rounds.  The smallest ids are written before they are
+    joined: Spark then knows their size, and where they are too many to broadcast it can split
+    the links of an id that has very many.
     """
     links = stored(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -22,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     done = links.isEmpty()
     while not done:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
+        larger = stored(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("m")))
         own = F.struct(F.col("a"), F.col("m").alias("b"))
         smaller = larger.join(least, "a").select(F.inline(F.array(own, F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
         links = stored(smaller.filter("a <> b").distinct())

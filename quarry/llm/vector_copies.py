@@ -27,22 +27,37 @@ def tables_needed(threshold: float, bits: int, missed: float) -> int:
     return math.ceil(math.log(missed) / math.log(1 - same_side**bits))
 
 
+def bits_for(vectors: int) -> int:
+    """Bits of a key that leave about 16 unrelated vectors in a bucket, however many ``vectors`` there are; 10 at least, as few bits need few tables."""
+    return min(max(10, math.ceil(math.log2(max(vectors, 1) / 16))), 40)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def _block_components(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first row it is connected with."""
-    least = np.arange(len(linked))
-    linked = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        near = np.where(linked, least, len(linked)).min(axis=1)
-        if np.array_equal(near, least):
-            return least
-        least = near
-
-
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, missed: float = 1e-5, block: int = 512) -> DataFrame:
+    least, left = np.arange(len(linked)), linked.any(axis=1)
+    for first in np.flatnonzero(left):
+        reached = np.array([first]) if left[first] else np.zeros(0, dtype=np.int64)
+        while len(reached):
+            least[reached], left[reached] = first, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & left)
+    return least
+
+
+def _not_met(linked: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The links between rows that share none of their ``keys``, given as one row of keys for each table."""
+    apart = linked.copy()
+    for table in keys:
+        _, rank = np.unique(table, return_inverse=True)  # small numbers are compared faster
+        rank = rank.astype(np.int32)
+        apart &= rank[:, None] != rank
+    return apart
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int | None = None, missed: float = 1e-5, block: int = 512) -> DataFrame:
     """Link vectors of equal label whose cosine reaches the threshold.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked
@@ -50,9 +65,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, mi
     a vector that is null, zero or holds a null or non-finite component, link with nothing.
     Equal vectors are compared once and counted each.  ``vec_id`` names a row;
     rows that repeat one are copies of the same vector, linked and counted like any others.  Vectors of different length never
-    link.  Other columns play no part.
+    link.  Other columns play no part.  A key has ``bits`` bits, by default as many as the largest label needs.
     """
-    tables = tables_needed(threshold, bits, missed)
     whole = F.transform("embedding", lambda x: F.coalesce(x.cast("double"), F.lit(float("nan"))))
     bad = F.exists("e", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select("vec_id", "label", whole.alias("e"))
@@ -61,6 +75,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, mi
         sound.groupBy("label", "e").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
 
+    bits = bits or bits_for(equal.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
+    tables = tables_needed(threshold, bits, missed)
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             e = batch.column(1)
@@ -105,9 +122,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, bits: int = 10, mi
         np.fill_diagonal(linked, False)
         if i != j:
             linked &= own[:, None] != own[None, :]
-        first = linked.copy()  # a pair counts in the first table in which it shares a key
-        for earlier in range(table):
-            first &= keys[:, None, earlier] != keys[None, :, earlier]
+        first = _not_met(linked, keys.T[:table])  # a pair counts in the first table in which it shares a key
         least = _block_components(linked)
         return pa.table({"id": ids, "n": first @ copies, "other": ids[least]})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from conftest import data_root
 
-from quarry.llm.vector_copies import link_vectors
+from quarry.llm.vector_copies import bits_for, link_vectors, tables_needed
 
 
 def expected(rows) -> list[tuple]:
@@ -34,9 +34,15 @@ def test_equals_all_pairs(spark):
     near = [(10_000 + i, (centre + rng.standard_normal(64) * 0.1).tolist(), 1) for i in range(300)]
     odd = [(20_000 + i, e, 1) for i, e in enumerate([None, [0.0] * 64, [float("nan")] * 64, [float("inf")] * 64, [None] * 64, [], centre.tolist()])]
     odd += [(20_100, centre.tolist(), None), (20_101, centre.tolist(), 2), (20_102, centre.tolist(), 1), (20_103, (2 * centre).tolist(), 1)]
-    for folder, block in (("sf0.01", 512), ("odd", 50)):
+    for folder, block, bits in (("sf0.01", 512, None), ("odd", 50, 16)):
         table = spark.read.parquet(f"{data_root()}/{folder}/embeddings.parquet").select("vec_id", "embedding", "label")
         table = table.unionByName(spark.createDataFrame(near + odd, table.schema))
-        got = sorted(map(tuple, link_vectors(table, block=block).collect()))
+        got = sorted(map(tuple, link_vectors(table, block=block, bits=bits).collect()))
         assert got == expected([tuple(r) for r in table.collect()])
     assert link_vectors(table.limit(0)).collect() == []
+
+
+def test_compared_vectors_stay_level_as_a_label_grows():
+    """Unrelated vectors that one vector meets in all tables, however many there are."""
+    met = [tables_needed(0.98, bits_for(n), 1e-5) * n / 2 ** bits_for(n) for n in (10**5, 10**7, 10**9)]
+    assert max(met) < 2000 and max(met) < 5 * min(met)
