@@ -28,8 +28,11 @@ def tables_needed(threshold: float, bits: int, missed: float) -> int:
 
 
 def bits_for(vectors: int) -> int:
-    """Bits of a key that leave about 16 unrelated vectors in a bucket, however many ``vectors`` there are; 10 at least, as few bits need few tables."""
-    return min(max(10, math.ceil(math.log2(max(vectors, 1) / 16))), 40)
+    """Bits of a key that leave about 100 unrelated vectors in a bucket, however many ``vectors`` there are.
+
+    So many are compared as fast as a few, and every bit less spares tables.
+    """
+    return min(max(1, math.ceil(math.log2(max(vectors, 1) / 128))), 40)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

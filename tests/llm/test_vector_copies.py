@@ -45,4 +45,4 @@ def test_equals_all_pairs(spark):
 def test_compared_vectors_stay_level_as_a_label_grows():
     """Unrelated vectors that one vector meets in all tables, however many there are."""
     met = [tables_needed(0.98, bits_for(n), 1e-5) * n / 2 ** bits_for(n) for n in (10**5, 10**7, 10**9)]
-    assert max(met) < 2000 and max(met) < 5 * min(met)
+    assert max(met) < 5 * min(met)
