@@ -32,9 +32,11 @@ def _side(lines: DataFrame, basket_col: str, item_col: str, order_cols: list[str
     )
 
 
-def basket_lines(lines: DataFrame, basket_col: str, min_lines: int = 2) -> DataFrame:
+def basket_lines(lines: DataFrame, basket_col: str, min_lines: int = 2, max_lines: int | None = None) -> DataFrame:
     """Lines of baskets with at least ``min_lines`` lines, with ``line_count``; NULL baskets never qualify.
 
+    ``max_lines`` leaves out longer baskets, such as wholesale orders, whose combinations would outnumber all others.
+
     Sizes come from a partial aggregate joined back on the basket id, not a
     window over the basket, so a huge basket is never buffered in one task.
     """
@@ -42,6 +44,8 @@ def basket_lines(lines: DataFrame, basket_col: str, min_lines: int = 2) -> DataF
     sizes = keyed.groupBy(basket_col).agg(F.count(F.lit(1)).alias("line_count")).filter(
         F.col("line_count") >= min_lines
     )
+    if max_lines is not None:
+        sizes = sizes.filter(F.col("line_count") <= max_lines)
     return keyed.join(sizes, on=basket_col, how="inner")
 
 

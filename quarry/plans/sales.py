@@ -226,8 +226,9 @@ def city_hour_sales(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- baskets
 
 
-def multi_line_orders(clean: DataFrame) -> DataFrame:
-    return basket_lines(clean.select("source_file", "line_no", "order_id", "product"), "order_id").select(
+def multi_line_orders(clean: DataFrame, max_lines: int | None = None) -> DataFrame:
+    """The lines of orders with two or more lines, and ``max_lines`` at most if given."""
+    return basket_lines(clean.select("source_file", "line_no", "order_id", "product"), "order_id", max_lines=max_lines).select(
         "source_file", "line_no", "order_id", "product", F.col("line_count").cast("long").alias("line_count")
     )
 
@@ -272,9 +273,9 @@ def line_basket_labels(clean: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(clean: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most frequent in-order product pairs (a top-k report)."""
-    counts = ordered_pair_counts(multi_line_orders(clean), "order_id", "product", LINE_ORDER)
+def product_pairs(clean: DataFrame, top: int = 10, max_lines: int | None = None) -> DataFrame:
+    """The ``top`` most frequent in-order product pairs (a top-k report); orders of over ``max_lines`` lines don't count if given."""
+    counts = ordered_pair_counts(multi_line_orders(clean, max_lines), "order_id", "product", LINE_ORDER)
     order = [F.col("pair_count").desc(), F.col("first_item").asc_nulls_last(), F.col("second_item").asc_nulls_last()]
     return counts.orderBy(*order).limit(top).select(
         F.col("first_item").alias("first_product"),
@@ -284,9 +285,9 @@ def product_pairs(clean: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def product_triples(clean: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most frequent in-order product triples (a top-k report)."""
-    counts = ordered_triple_counts(multi_line_orders(clean), "order_id", "product", LINE_ORDER)
+def product_triples(clean: DataFrame, top: int = 10, max_lines: int | None = None) -> DataFrame:
+    """The ``top`` most frequent in-order product triples (a top-k report); orders of over ``max_lines`` lines don't count if given."""
+    counts = ordered_triple_counts(multi_line_orders(clean, max_lines), "order_id", "product", LINE_ORDER)
     order = [
         F.col("triple_count").desc(),
         F.col("first_item").asc_nulls_last(),

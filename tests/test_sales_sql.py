@@ -52,3 +52,13 @@ def test_pairs_follow_line_order_and_count_repeats(spark):
     assert canon == {("A", "B"): 2}
     triples = B.ordered_triple_counts(multi, "order_id", "product", ["source_file", "line_no"]).collect()
     assert [tuple(r) for r in triples] == [("A", "B", "A", 1)]
+
+
+def test_long_orders_can_be_left_out(spark):
+    rows = [("f", line, order, item) for order, items in ((1, "AB"), (2, "ABC"), (3, "A")) for line, item in enumerate(items)]
+    clean = spark.createDataFrame(rows, "source_file string, line_no long, order_id long, product string")
+    pairs = lambda **limit: {(r["first_product"], r["second_product"]): r["pair_count"] for r in sales.product_pairs(clean, **limit).collect()}
+    assert pairs() == {("A", "B"): 2, ("A", "C"): 1, ("B", "C"): 1}
+    assert pairs(max_lines=2) == {("A", "B"): 1}
+    assert [r["triple_count"] for r in sales.product_triples(clean).collect()] == [1]
+    assert sales.product_triples(clean, max_lines=2).collect() == []
