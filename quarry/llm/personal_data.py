@@ -167,6 +167,10 @@ def _listed(spans: Column) -> Column:
     )
 
 
+def _number(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(docs: DataFrame, **trust) -> DataFrame:
     """Where each row of ``docs`` holds personal data; ``trust`` goes to :func:`trusted_instances`.
 
@@ -188,7 +192,7 @@ def find_personal_data(docs: DataFrame, **trust) -> DataFrame:
         .agg(F.collect_list(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("more"))
     )
     both = found.join(more, "row", "left")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [_number(F.col("base"), k).alias(f"n_{KINDS[k]}") for k in range(4)]
     every = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "more")))
     return both.select("doc_id", *counts, _listed(F.col("base")).alias("base"), _listed(every).alias("spans"))
 

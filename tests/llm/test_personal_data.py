@@ -62,6 +62,14 @@ def test_whole_tables(spark):
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_spans_are_counted_by_kind(spark):
+    # Made-up addresses and numbers; the card number is a published test number.
+    texts = ["a@b.example 1.2.3.4 x@y.example", "1.2.3.4", "+1 555 010 1234, a@b.example 4111 1111 1111 1111", None]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    counts = found.orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert list(map(tuple, counts)) == [(2, 1, 0, 0), (0, 1, 0, 0), (1, 0, 1, 1), (0, 0, 0, 0)]
+
+
 def test_contexts_find_unseen_identifiers(spark):
     # Made-up sentences: a context that mostly precedes phone numbers, and one that precedes order sizes.
     rows = [(i, f"Please call me at +1 555 010 {1000 + i} soon", None) for i in range(20)]
