@@ -144,10 +144,8 @@ def repeated_sale_entries(entries: DataFrame, max_edits: int = 2, max_days: int
     typed = entries.select("entry_id", plain("property_address").alias("address"), plain("buyer_name").alias("buyer"), F.to_date("sale_date").alias("day"))
     same = ["address", "buyer", "day"]
     typed = cut_lineage(typed.withColumn("id", F.min("entry_id").over(Window.partitionBy(*same))))
-    known = typed.filter("entry_id = id AND address IS NOT NULL AND buyer IS NOT NULL").select("id", *same)
-    day = known.select("id", "day")
-    near = similar_pairs(known, ["address", "buyer"], max_edits).join(day.toDF("a", "day_a"), "a").join(day.toDF("b", "day_b"), "b")
-    components = connected_components(near.filter(F.abs(F.date_diff("day_a", "day_b")) <= max_days).select("a", "b"))
+    known = typed.filter("entry_id = id AND address IS NOT NULL AND buyer IS NOT NULL").select("id", "address", "buyer", F.unix_date("day").alias("day"))
+    components = connected_components(similar_pairs(known, ["address", "buyer"], max_edits, near=("day", max_days)))
     own = F.when(F.col("address").isNull() | F.col("buyer").isNull(), F.col("entry_id")).otherwise(F.coalesce("component_id", "id"))
     sales = typed.join(components, "id", "left").select("entry_id", own.alias("sale_id"))
     counts = sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("entry_count"))

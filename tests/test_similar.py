@@ -72,6 +72,14 @@ def test_a_common_text_brings_no_rows_together(spark):
     assert similar_pairs(rows, ["address", "buyer"], 2).collect() == []
 
 
+def test_rows_out_of_reach_never_meet(spark):
+    """Equal texts at places 0, 7, 14, …: pairs within reach are found, also where a stretch of places ends."""
+    rows = spark.range(300).select("id", F.lit("one address").alias("address"), (F.col("id") * 7 - 500).alias("day"))
+    got = {tuple(r) for r in similar_pairs(rows, ["address"], 2, near=("day", 15)).collect()}
+    assert got == {(a, b) for a in range(300) for b in (a + 1, a + 2) if b < 300}
+    assert similar_pairs(rows.withColumn("day", F.col("day") * 100), ["address"], 2, near=("day", 15)).collect() == []
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 60)] + [(100, k) for k in range(101, 140)] + [(139, 200), (300, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
