@@ -50,12 +50,13 @@ def basket_lines(lines: DataFrame, basket_col: str, min_lines: int = 2, max_line
 
 
 def baskets(lines: DataFrame, basket_col: str, item_col: str, order_cols: list[str]) -> DataFrame:
-    """One row per basket: ``items`` in line order (repeats kept) and ``n_lines``."""
-    entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols], F.col(item_col).alias("_item"))))
+    """One row per basket: ``items`` in line order (repeats kept), ``n_lines``, and ``lines`` with ``order_cols`` and item of each line."""
+    entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols], F.col(item_col))))
     return lines.groupBy(basket_col).agg(entries.alias("_entries")).select(
         basket_col,
-        F.transform("_entries", lambda e: e["_item"]).alias("items"),
+        F.transform("_entries", lambda e: e[item_col]).alias("items"),
         F.size("_entries").cast("int").alias("n_lines"),
+        F.col("_entries").alias("lines"),
     )
 
 

@@ -233,14 +233,12 @@ def multi_line_orders(clean: DataFrame, max_lines: int | None = None) -> DataFra
     )
 
 
+def _baskets_with_lines(clean: DataFrame) -> DataFrame:
+    return baskets(multi_line_orders(clean), "order_id", "product", LINE_ORDER).withColumn("basket", F.array_join("items", ", "))
+
+
 def order_baskets(clean: DataFrame) -> DataFrame:
-    lines = multi_line_orders(clean)
-    return baskets(lines, "order_id", "product", LINE_ORDER).select(
-        "order_id",
-        F.col("items").alias("products"),
-        F.array_join("items", ", ").alias("basket"),
-        "n_lines",
-    )
+    return _baskets_with_lines(clean).select("order_id", F.col("items").alias("products"), "basket", "n_lines")
 
 
 def basket_size_profile(clean: DataFrame) -> DataFrame:
@@ -266,9 +264,8 @@ def basket_size_profile(clean: DataFrame) -> DataFrame:
 
 
 def line_basket_labels(clean: DataFrame) -> DataFrame:
-    lines = multi_line_orders(clean)
-    labels = order_baskets(clean).select("order_id", "basket")
-    return lines.join(labels, on="order_id", how="inner").select(
+    """The lines come out of the baskets again, so they are sorted and held once, not joined with their labels."""
+    return _baskets_with_lines(clean).select("order_id", "basket", F.inline("lines")).select(
         "source_file", "line_no", "order_id", "product", "basket"
     )
 

@@ -68,3 +68,9 @@ def test_no_keyless_joins(plans):
 def test_no_python(plans):
     for name, plan in plans.items():
         assert not re.search(r"MapInPandas|MapInArrow|ArrowEvalPython|BatchEvalPython", plan), name
+
+
+def test_basket_labels_sort_the_lines_once(spark, sf0001):
+    """Labels come out of the baskets; joining them with the lines again would sort and hold all lines twice in each task."""
+    plan = sales.run_line_basket_labels(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
