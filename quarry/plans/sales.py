@@ -331,10 +331,13 @@ def purchase_sequences(clean: DataFrame, min_customers: int = 2, min_share: floa
     """
     lines = clean.filter(F.col("order_id").isNotNull() & F.col("product").isNotNull() & F.col("purchase_address").isNotNull())
     lines = cut_lineage(lines.select(F.col("purchase_address").alias("owner"), "order_id", "order_date", "product"))
-    orders = lines.groupBy("owner", "order_id").agg(F.min("order_date").alias("date")).filter("date IS NOT NULL")
-    repeated = cut_lineage(orders.groupBy("owner").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("owner"))
+    dated = lambda rows: rows.groupBy("owner", "order_id").agg(F.min("order_date").alias("date")).filter("date IS NOT NULL")
+    repeated = dated(lines).groupBy("owner").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = cut_lineage(repeated.select("owner", F.monotonically_increasing_id().alias("number")))
     n = repeated.count()
-    placed = ordered_positions(orders.join(repeated, "owner", "left_semi"), ["owner"], [F.col("date").asc(), F.col("order_id").asc()])
+    # From here on numbers stand for the addresses, so that little is moved.
+    lines = cut_lineage(lines.join(repeated, "owner").select(F.col("number").alias("owner"), "order_id", "order_date", "product"))
+    placed = ordered_positions(dated(lines), ["owner"], [F.col("date").asc(), F.col("order_id").asc()])
     steps = lines.join(placed, ["owner", "order_id"]).select("owner", F.col("_position").alias("step"), F.col("product").alias("item"))
     runs = frequent_runs(steps, max(min_customers, math.ceil(n * min_share)))
     return runs.select(F.col("items").alias("products"), F.col("owner_count").alias("customer_count"), (F.col("owner_count") / F.lit(float(n))).alias("share"))

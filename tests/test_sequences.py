@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from itertools import product
 
+from quarry.operators import sequences
 from quarry.operators.sequences import frequent_runs
 from quarry.plans import sales
 from support import assert_same_rows, rows_of_spark
@@ -45,3 +46,13 @@ def test_long_runs_with_several_items_a_step(spark):
     got = {tuple(r["items"]): r["owner_count"] for r in frequent_runs(steps, 3).collect()}
     assert got == plain_runs(owners, 3) and max(map(len, got)) > 2
     assert frequent_runs(steps.limit(0), 1).collect() == []
+
+
+def test_places_of_runs_hold_numbers_only(spark, monkeypatch):
+    """Places are as many as the steps in every round; with the items of their runs they would grow longer each time."""
+    written, keep = [], sequences.cut_lineage
+    monkeypatch.setattr(sequences, "cut_lineage", lambda df: written.append(df.schema) or keep(df))
+    steps = spark.createDataFrame([(o, k, item) for o in range(3) for k, item in enumerate("abcab")], "owner long, step long, item string")
+    assert max(len(r["items"]) for r in frequent_runs(steps, 3).collect()) == 5
+    places = [schema for schema in written if "owner" in schema.names and "item" not in schema.names]
+    assert len(places) > 4 and {f.dataType.simpleString() for schema in places for f in schema} == {"bigint"}
