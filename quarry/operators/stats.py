@@ -89,9 +89,12 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     shifted = [_c(c) - F.lit(m or 0.0) for c, m in zip(cols, means, strict=True)]
     values = [F.coalesce(x, F.lit(0.0)) for x in shifted]
     present = [x.isNotNull().cast("double") for x in shifted]
-    row = array_to_vector(F.array(*values, *[x * x for x in values], *present)).alias("row")
     k = len(cols)
-    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(df.select(row), "row"), numCols=3 * k).computeGramianMatrix().toArray()
+    # A row of zeros adds nothing to the sums, but a matrix without rows has none.
+    rows = df.select(F.array(*values, *[x * x for x in values], *present).alias("row"))
+    rows = rows.union(df.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), 3 * k)))
+    rows = rows.select(array_to_vector("row").alias("row"))
+    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "row"), numCols=3 * k).computeGramianMatrix().toArray()
     x, square, there = (slice(n * k, n * k + k) for n in range(3))
     n = sums[there, there]
     with np.errstate(all="ignore"):
